@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -29,17 +30,24 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 def _norm(v, digits):
     if v is None or v is pd.NA or v is pd.NaT:
         return None
-    if isinstance(v, float):
-        if math.isnan(v):
+    if isinstance(v, bool):
+        return v
+    if isinstance(v, (int, float)) and not isinstance(v, bool):
+        if isinstance(v, float) and math.isnan(v):
             return None
-        r = round(v, digits)
+        if isinstance(v, int) and abs(v) > 2 ** 52:
+            return v
+        r = round(float(v), digits)
         return 0.0 if r == 0 else r
+    if isinstance(v, dt.datetime) or isinstance(v, pd.Timestamp):
+        t = pd.Timestamp(v)
+        return t.tz_convert("UTC").tz_localize(None) if t.tzinfo else t
+    if isinstance(v, dt.date):
+        return pd.Timestamp(v)
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
-    if isinstance(v, pd.Timestamp):
-        return v.tz_localize(None) if v.tzinfo else v
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         return _norm(v.item(), digits)
     if isinstance(v, bool):
