@@ -494,3 +494,40 @@ def shopper_column_profile(spark: SparkSession, d: str) -> DataFrame:
     """Type, nulls, distinct values, top value and range of every shopper column."""
     from foldline.operators.profiling import column_profile
     return column_profile(T.shoppers(spark, d))
+
+
+# ---------------------------------------------------------------------------
+def key_overlap_report(spark: SparkSession, d: str) -> DataFrame:
+    """How the key columns of related tables overlap: foreign keys and orphans."""
+    from foldline.operators.profiling import key_overlap
+    p, s, a = T.purchases(spark, d), T.shoppers(spark, d), T.articles(spark, d)
+    b, c = T.read_table(spark, d, "bureau_records"), T.loan_cases(spark, d)
+    e, t = T.read_table(spark, d, "browse_events"), T.session_truth(spark, d)
+    return key_overlap(spark, [
+        ("purchases.customer_id/shoppers.customer_id", p, "customer_id", s, "customer_id"),
+        ("purchases.article_id/articles.article_id", p, "article_id", a, "article_id"),
+        ("bureau_records.case_id/loan_cases.case_id", b, "case_id", c, "case_id"),
+        ("session_truth.session/browse_events.session", t, "session", e, "session"),
+    ])
+
+
+KEY_OVERLAP_REPORT_SQL = """
+with pairs as (
+  select 'purchases.customer_id/shoppers.customer_id' pair,
+    (select count(*) from (select distinct customer_id from purchases except select customer_id from shoppers)) lo,
+    (select count(*) from (select distinct customer_id from purchases intersect select customer_id from shoppers)) sh,
+    (select count(*) from (select distinct customer_id from shoppers except select customer_id from purchases)) ro
+  union all select 'purchases.article_id/articles.article_id',
+    (select count(*) from (select distinct article_id from purchases except select article_id from articles)),
+    (select count(*) from (select distinct article_id from purchases intersect select article_id from articles)),
+    (select count(*) from (select distinct article_id from articles except select article_id from purchases))
+  union all select 'bureau_records.case_id/loan_cases.case_id',
+    (select count(*) from (select distinct case_id from bureau_records except select case_id from loan_cases)),
+    (select count(*) from (select distinct case_id from bureau_records intersect select case_id from loan_cases)),
+    (select count(*) from (select distinct case_id from loan_cases except select case_id from bureau_records))
+  union all select 'session_truth.session/browse_events.session',
+    (select count(*) from (select distinct session from session_truth except select session from browse_events)),
+    (select count(*) from (select distinct session from session_truth intersect select session from browse_events)),
+    (select count(*) from (select distinct session from browse_events except select session from session_truth)))
+select pair, lo left_only, sh shared, ro right_only, lo = 0 contained from pairs
+"""

@@ -675,3 +675,43 @@ select column_name, col_min, col_max,
   end chosen_type
 from s
 """
+
+
+# ---------------------------------------------------------------------------
+def answer_score_metrics(spark: SparkSession, d: str) -> DataFrame:
+    """AUC, average precision and log losses of a per-question success score, per part.
+
+    The score of a row is its question's mean success over the table. Part 0
+    holds the unweighted mean over parts of each metric and the total count.
+    """
+    from foldline.operators.metrics import average_precision, log_losses, roc_auc
+    q = _with_part(spark, d, T.answers(spark, d).filter(F.col("content_type_id") == 0))
+    rate = q.groupBy("content_id").agg(F.avg(CORRECT.cast("double")).alias("s"))
+    q = q.join(rate, "content_id")
+    by = ["part"]
+    m = (log_losses(q, "answered_correctly", "s", by).join(roc_auc(q, "answered_correctly", "s", by), by)
+         .join(average_precision(q, "answered_correctly", "s", by), by))
+    m = m.select(F.col("part").cast("int"), "n", "auc", "ap", "log_loss", "balanced_log_loss")
+    overall = m.agg(F.lit(0).alias("part"), F.sum("n").alias("n"), F.avg("auc").alias("auc"), F.avg("ap").alias("ap"),
+                    F.avg("log_loss").alias("log_loss"), F.avg("balanced_log_loss").alias("balanced_log_loss"))
+    return m.unionByName(overall)
+
+
+ANSWER_SCORE_METRICS_SQL = """
+with q as (select a.*, qs.part::int part from (select distinct * from answers) a join questions qs on a.content_id = qs.question_id
+           where a.content_type_id = 0),
+s as (select q.*, avg(answered_correctly) over (partition by content_id) s from q),
+l as (select *, -(answered_correctly * ln(least(greatest(s, 1e-15), 1 - 1e-15))
+                 + (1 - answered_correctly) * ln(1 - least(greatest(s, 1e-15), 1 - 1e-15))) loss from s),
+c as (select part, s, sum(answered_correctly) pos, sum(1 - answered_correctly) neg from s group by 1, 2),
+auc as (select part, case when sum(pos) > 0 and sum(neg) > 0 then sum(pos * coalesce(nb, 0) + 0.5 * pos * neg) / (sum(pos) * sum(neg)) end auc
+        from (select *, sum(neg) over (partition by part order by s rows between unbounded preceding and 1 preceding) nb from c) group by 1),
+ap as (select part, sum(tp / (tp + fp) * pos) / nullif(sum(pos), 0) ap from
+        (select *, sum(pos) over w tp, sum(neg) over w fp from c
+         window w as (partition by part order by s desc rows between unbounded preceding and current row)) group by 1),
+ll as (select part, count(*) n, avg(loss) log_loss from l group by 1),
+bl as (select part, avg(m) balanced_log_loss from (select part, answered_correctly, avg(loss) m from l group by 1, 2) group by 1),
+m as (select part, n, auc, ap, log_loss, balanced_log_loss from ll join auc using (part) join ap using (part) join bl using (part))
+select * from m union all
+select 0, sum(n), avg(auc), avg(ap), avg(log_loss), avg(balanced_log_loss) from m
+"""
