@@ -99,7 +99,9 @@ def user_cf(baskets: DataFrame, user: str, item: str, neighbors: int = 20, k: in
     nb = nb.unionByName(self_nb)
     scored = (nb.join(baskets.select(F.col(user).alias("v"), F.col(item)), "v")
                 .groupBy("u", item).agg(F.sum("similarity").alias("score")))
-    return (top_k(scored, ["u"], [F.col("score").desc(), F.col(item)], k)
+    # Sums of similarities can differ in the last bits with summation order;
+    # ranking on a rounded score keeps ties stable.
+    return (top_k(scored, ["u"], [F.round("score", 10).desc(), F.col(item)], k)
             .select(F.col("u").alias(user), "rank", item, "score"))
 
 

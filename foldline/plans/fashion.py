@@ -434,7 +434,7 @@ s as (select x.customer_id u, y.customer_id v, count(*) / sqrt(any_value(nu.n) *
 nb as (select u, v, sim from (select *, row_number() over (partition by u order by sim desc, v) r from s where sim > 0)
        where r <= 20 union all select customer_id, customer_id, 1.0 from n),
 sc as (select u, article_id, sum(sim) score from nb join b on b.customer_id = nb.v group by 1, 2)
-select * from (select u customer_id, (row_number() over (partition by u order by score desc, article_id))::int rank,
+select * from (select u customer_id, (row_number() over (partition by u order by round(score, 10) desc, article_id))::int rank,
   article_id, score from sc) where rank <= 12
 """
 

@@ -23,9 +23,18 @@ DAY_MS = 86_400_000
 USER = ["user_id"]
 ROW_ORDER = ["timestamp", "row_id"]
 
-IS_Q = (F.col("content_type_id") == 0).cast("int")
-IS_L = (F.col("content_type_id") == 1).cast("int")
-CORRECT = F.col("answered_correctly").cast("long")
+
+
+def is_q():
+    return (F.col("content_type_id") == 0).cast("int")
+
+
+def is_l():
+    return (F.col("content_type_id") == 1).cast("int")
+
+
+def correct():
+    return F.col("answered_correctly").cast("long")
 
 
 def _answers(spark: SparkSession, d: str, questions_only: bool = False) -> DataFrame:
@@ -58,18 +67,18 @@ def history_features(spark: SparkSession, d: str) -> DataFrame:
     streak: consecutive correct answers counted back from the last earlier one.
     """
     a = _with_part(spark, d, _answers(spark, d))
-    a = running(a, USER, ROW_ORDER, {"qpos": ("sum", IS_Q)}, frame="through_row")
+    a = running(a, USER, ROW_ORDER, {"qpos": ("sum", is_q())}, frame="through_row")
     a = running(a, USER, ROW_ORDER, {
-        "prior_count": ("sum", IS_Q),
-        "prior_correct": ("sum", IS_Q * CORRECT),
-        "prior_lectures": ("sum", IS_L),
+        "prior_count": ("sum", is_q()),
+        "prior_correct": ("sum", is_q() * correct()),
+        "prior_lectures": ("sum", is_l()),
         "last_ts": ("max", F.col("timestamp")),
-        "last_wrong_qpos": ("max", F.when((IS_Q == 1) & (F.col("answered_correctly") == 0),
+        "last_wrong_qpos": ("max", F.when((is_q() == 1) & (F.col("answered_correctly") == 0),
                                           F.col("qpos"))),
     })
     q = a.filter(F.col("content_type_id") == 0)
     q = running(q, ["user_id", "part"], ROW_ORDER, {
-        "part_count": ("sum", F.lit(1)), "part_correct": ("sum", CORRECT)})
+        "part_count": ("sum", F.lit(1)), "part_correct": ("sum", correct())})
     return q.select(
         "row_id", "user_id", "content_id", "answered_correctly", "prior_count",
         safe_div("prior_correct", "prior_count").alias("prior_correct_mean"),
@@ -203,7 +212,7 @@ def trailing_day_rate(spark: SparkSession, d: str) -> DataFrame:
     w = (Window.partitionBy("user_id", "_db").orderBy("timestamp")
          .rangeBetween(-DAY_MS, -1))
     return (both.withColumn("n_day", F.count(F.lit(1)).over(w))
-                .withColumn("s_day", F.sum(CORRECT).over(w))
+                .withColumn("s_day", F.sum(correct()).over(w))
                 .filter(~F.col("_halo"))
                 .select("row_id", "n_day", safe_div("s_day", "n_day").alias("rate_day")))
 
@@ -235,7 +244,7 @@ def decayed_correct_sum(spark: SparkSession, d: str) -> DataFrame:
     """
     q = _answers(spark, d, questions_only=True)
     b = q.groupBy("user_id", BUCKET, "timestamp").agg(
-        F.sum(CORRECT).alias("c"), F.count(F.lit(1)).alias("n"))
+        F.sum(correct()).alias("c"), F.count(F.lit(1)).alias("n"))
     b = running(b, USER, ["timestamp"], {"bno": ("sum", F.lit(1))}, frame="through_row")
     b = (b.withColumn("blk", F.floor((F.col("bno") - 1) / DECAY_BLOCK))
           .withColumn("p", F.col("bno") - 1 - F.col("blk") * DECAY_BLOCK))
@@ -283,7 +292,7 @@ def part_mastery_count(spark: SparkSession, d: str, min_count: int = 5,
     """
     q = _with_part(spark, d, _answers(spark, d, questions_only=True))
     steps = q.groupBy("user_id", "part", BUCKET, "timestamp").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(CORRECT).alias("s"))
+        F.count(F.lit(1)).alias("n"), F.sum(correct()).alias("s"))
     steps = running(steps, ["user_id", "part"], ["timestamp"],
                     {"cn": ("sum", F.col("n")), "cs": ("sum", F.col("s"))})
 
@@ -320,13 +329,13 @@ from q
 def lecture_recency(spark: SparkSession, d: str) -> DataFrame:
     """Time since the latest earlier lecture and questions answered since it."""
     a = _answers(spark, d)
-    a = running(a, USER, ROW_ORDER, {"q_before": ("sum", IS_Q)})
-    a = a.withColumn("q_through", F.col("q_before") + F.sum(IS_Q).over(
+    a = running(a, USER, ROW_ORDER, {"q_before": ("sum", is_q())})
+    a = a.withColumn("q_through", F.col("q_before") + F.sum(is_q()).over(
         Window.partitionBy("user_id", BUCKET, "timestamp")))
     a = running(a, USER, ROW_ORDER, {
-        "lec_ts": ("max", F.when(IS_L == 1, F.col("timestamp"))),
-        "lec_q": ("max", F.when(IS_L == 1, F.col("q_through"))),
-        "n_lectures_before": ("sum", IS_L),
+        "lec_ts": ("max", F.when(is_l() == 1, F.col("timestamp"))),
+        "lec_q": ("max", F.when(is_l() == 1, F.col("q_through"))),
+        "n_lectures_before": ("sum", is_l()),
     })
     return (a.filter(F.col("content_type_id") == 0)
              .select("row_id", (F.col("timestamp") - F.col("lec_ts")).alias("last_lecture_gap"),
@@ -376,8 +385,8 @@ from r
 def difficulty_points(spark: SparkSession, d: str) -> DataFrame:
     """Past-only sum and mean of answers weighted by how hard each question is."""
     q = _answers(spark, d, questions_only=True)
-    rates = q.groupBy("content_id").agg(F.avg(CORRECT).alias("rate"))
-    q = q.join(rates, "content_id").withColumn("pts", CORRECT / (F.col("rate") + F.lit(0.1)))
+    rates = q.groupBy("content_id").agg(F.avg(correct()).alias("rate"))
+    q = q.join(rates, "content_id").withColumn("pts", correct() / (F.col("rate") + F.lit(0.1)))
     q = running(q, USER, ROW_ORDER, {"points_sum": ("sum", F.col("pts")), "n": ("sum", F.lit(1))})
     return q.select("row_id", F.col("points_sum").cast("double").alias("points_sum"),
                     safe_div("points_sum", "n").alias("points_mean"))
@@ -398,7 +407,7 @@ def initial_level(spark: SparkSession, d: str, n_first: int = 7) -> DataFrame:
     q = _answers(spark, d, questions_only=True)
     q = running(q, USER, ROW_ORDER, {"position": ("sum", F.lit(1))}, frame="through_row")
     first = F.col("position") <= n_first
-    q = running(q, USER, ROW_ORDER, {"s7": ("sum", F.when(first, CORRECT)),
+    q = running(q, USER, ROW_ORDER, {"s7": ("sum", F.when(first, correct())),
                                      "n7": ("sum", F.when(first, F.lit(1)))}, frame="through_row")
     return q.select("row_id", "position",
                     F.when(F.col("position") > n_first, safe_div("s7", "n7")).alias("initial_level"))
@@ -483,7 +492,7 @@ def answer_token_sequences(spark: SparkSession, d: str, length: int = 100) -> Da
     n_items = T.questions(spark, d).count()
     r = _reverse(_answers(spark, d, questions_only=True).drop(BUCKET))
     r = running(r, USER, ["_nts", "_nrow"], {"back": ("sum", F.lit(1))}, frame="through_row")
-    tok = (F.col("content_id") + F.lit(1) + CORRECT * F.lit(n_items)).cast("long")
+    tok = (F.col("content_id") + F.lit(1) + correct() * F.lit(n_items)).cast("long")
     last = (r.filter(F.col("back") <= length)
              .groupBy("user_id")
              .agg(F.sort_array(F.collect_list(F.struct(F.col("timestamp"), F.col("row_id"), tok.alias("t"))))
@@ -553,7 +562,7 @@ def rolling_bundle_rate(spark: SparkSession, d: str, n: int = 7) -> DataFrame:
                 .select("user_id", "timestamp",
                         F.when(lags[-1].isNotNull(), sum(x.cast("double") for x in lags) / n)
                         .alias("rows_rate7")))
-    b = q.groupBy("user_id", BUCKET, "timestamp").agg(F.sum(CORRECT).alias("s"), F.count(F.lit(1)).alias("c"))
+    b = q.groupBy("user_id", BUCKET, "timestamp").agg(F.sum(correct()).alias("s"), F.count(F.lit(1)).alias("c"))
     b = lookback(b, USER, ["timestamp"], ["s", "c"], n)
     s = sum(F.col(f"lag{j}_s") for j in range(1, n + 1))
     c = sum(F.col(f"lag{j}_c") for j in range(1, n + 1))
@@ -686,7 +695,7 @@ def answer_score_metrics(spark: SparkSession, d: str) -> DataFrame:
     """
     from foldline.operators.metrics import average_precision, log_losses, roc_auc
     q = _with_part(spark, d, T.answers(spark, d).filter(F.col("content_type_id") == 0))
-    rate = q.groupBy("content_id").agg(F.avg(CORRECT.cast("double")).alias("s"))
+    rate = q.groupBy("content_id").agg(F.avg(correct().cast("double")).alias("s"))
     q = q.join(rate, "content_id")
     by = ["part"]
     m = (log_losses(q, "answered_correctly", "s", by).join(roc_auc(q, "answered_correctly", "s", by), by)
