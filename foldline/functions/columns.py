@@ -140,3 +140,100 @@ def sample_excess_kurtosis(n: Column, m2: Column, m4: Column) -> Column:
     n = n.cast("double")
     g2 = F.try_divide(m4 / n, F.pow(m2 / n, 2)) - 3
     return F.when(n >= 4, ((n + 1) * g2 + 6) * (n - 1) / ((n - 2) * (n - 3)))
+
+
+# ---- further scalar helpers -------------------------------------------------
+
+def compose_key(*cols: str | Column, sep: str = "_") -> Column:
+    return F.concat_ws(sep, *[col_of(c).cast("string") for c in cols])
+
+
+def pad_id(c: str | Column, width: int) -> Column:
+    return F.lpad(col_of(c).cast("string"), width, "0")
+
+
+def keyword_count(text: str | Column, term: str) -> Column:
+    """Occurrences of a literal term in text."""
+    return F.regexp_count(col_of(text), F.lit(re_escape(term)))
+
+
+def re_escape(term: str) -> str:
+    import re
+    return re.escape(term)
+
+
+def clean_measure(c: str | Column, kind: str) -> Column:
+    """Numbers from text: ``number`` strips units, ``range`` takes a midpoint,
+    ``feet_inches`` turns 6-2 into metres, ``clock`` turns mm:ss into seconds."""
+    x = col_of(c).cast("string")
+    if kind == "number":
+        return F.regexp_extract(x, r"(-?\d+(?:\.\d+)?)", 1).try_cast("double")
+    if kind == "range":
+        a = F.regexp_extract(x, r"(-?\d+(?:\.\d+)?)\D+(-?\d+(?:\.\d+)?)", 1).try_cast("double")
+        b = F.regexp_extract(x, r"(-?\d+(?:\.\d+)?)\D+(-?\d+(?:\.\d+)?)", 2).try_cast("double")
+        return (a + b) / 2
+    if kind == "feet_inches":
+        ft = F.regexp_extract(x, r"^(\d+)-(\d+)$", 1).try_cast("double")
+        inch = F.regexp_extract(x, r"^(\d+)-(\d+)$", 2).try_cast("double")
+        return (ft * 12 + inch) * F.lit(0.0254)
+    if kind == "clock":
+        m = F.regexp_extract(x, r"^(\d+):(\d+)", 1).try_cast("double")
+        s = F.regexp_extract(x, r"^(\d+):(\d+)", 2).try_cast("double")
+        return m * 60 + s
+    raise ValueError(kind)
+
+
+def composition_count(c: str | Column, role: str) -> Column:
+    """From text such as '2 RB, 1 TE', the count given for one role (0 if absent)."""
+    parts = F.split(col_of(c), r",\s*")
+    hits = F.filter(parts, lambda p: F.trim(p).endswith(" " + role))
+    return F.aggregate(hits, F.lit(0), lambda a, p: a + F.split(F.trim(p), " ")[0].try_cast("int"))
+
+
+def parse_time(c: str | Column, fmt: str) -> Column:
+    return F.try_to_timestamp(col_of(c), F.lit(fmt))
+
+
+def calendar_parts(ts: str | Column) -> dict:
+    t = col_of(ts)
+    return {"year": F.year(t), "month": F.month(t), "day": F.dayofmonth(t), "weekday": F.weekday(t),
+            "hour": F.hour(t), "friday_evening": (F.weekday(t) == 4) & (F.hour(t) > 17)}
+
+
+def relative_days(c: str | Column, anchor: str | Column) -> Column:
+    return F.datediff(col_of(c), col_of(anchor))
+
+
+def period_index(d: str | Column, origin: str, days: int = 7) -> Column:
+    return F.floor(F.datediff(col_of(d), F.lit(origin).cast("date")) / days).cast("int")
+
+
+def right_closed_bucket(c: str | Column, edges: list) -> Column:
+    """Index of the right-closed bin (e_{i-1}, e_i] holding the value: edges strictly below it."""
+    x = col_of(c)
+    return sum((x > F.lit(e)).cast("int") for e in edges)
+
+
+def signed_pow(c: str | Column, p: float) -> Column:
+    x = col_of(c)
+    return F.signum(x) * F.pow(F.abs(x), p)
+
+
+def sigmoid(c: str | Column) -> Column:
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-col_of(c)))
+
+
+def clip(c: str | Column, lo: float, hi: float) -> Column:
+    return F.least(F.greatest(col_of(c), F.lit(lo)), F.lit(hi))
+
+
+def distinct_recent_first(c: str | Column) -> Column:
+    """Distinct elements of a time-ordered list, most recent first."""
+    return F.array_distinct(F.reverse(col_of(c)))
+
+
+def count_map(c: str | Column) -> Column:
+    """Value-to-count map of an array column."""
+    arr = col_of(c)
+    return F.map_from_entries(F.transform(F.array_distinct(arr), lambda v: F.struct(
+        v.alias("key"), F.size(F.filter(arr, lambda x: x == v)).alias("value"))))
