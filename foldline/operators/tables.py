@@ -136,11 +136,13 @@ def join_asof(events: DataFrame, stats: DataFrame, keys: Sequence[str], time: st
     forward with ``last(..., ignorenulls)``.
     """
     cols = [c for c in stats.columns if c not in (*keys, time)]
-    ev = events.withColumn("_side", F.lit(1 if strict else 0))
-    st = stats.select(*keys, time, F.struct(*cols).alias("_st")).withColumn("_side", F.lit(0 if strict else 1))
+    # On equal times a strict join sorts the event before the stats row, so the event cannot see it.
+    ev_side, st_side = (0, 1) if strict else (1, 0)
+    ev = events.withColumn("_side", F.lit(ev_side))
+    st = stats.select(*keys, time, F.struct(*cols).alias("_st")).withColumn("_side", F.lit(st_side))
     both = ev.unionByName(st, allowMissingColumns=True)
     w = Window.partitionBy(*keys).orderBy(time, "_side").rowsBetween(Window.unboundedPreceding, 0)
-    out = both.withColumn("_st", F.last("_st", ignorenulls=True).over(w)).filter(F.col("_side") == (1 if strict else 0))
+    out = both.withColumn("_st", F.last("_st", ignorenulls=True).over(w)).filter(F.col("_side") == ev_side)
     return out.select(*events.columns, *[F.col(f"_st.{c}").alias(c) for c in cols])
 
 
