@@ -297,7 +297,8 @@ def part_mastery_count(spark: SparkSession, d: str, min_count: int = 5,
                     {"cn": ("sum", F.col("n")), "cs": ("sum", F.col("s"))})
 
     def mastered(n, s):
-        return ((n > min_count) & (s.cast("double") > F.lit(min_rate) * n)).cast("int")
+        # Compare the mean itself: s > rate * n differs from s / n > rate once rounding enters.
+        return ((n > min_count) & (s.cast("double") / n > F.lit(min_rate))).cast("int")
 
     steps = (steps.withColumn("before", mastered(F.col("cn"), F.col("cs")))
                   .withColumn("delta", mastered(F.col("cn") + F.col("n"), F.col("cs") + F.col("s"))
