@@ -2,16 +2,33 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldline.functions.columns import safe_div
+from foldline.sources.sinks import stage_table
 
 
-def top_k(df: DataFrame, keys: Sequence[str], order: Sequence, k: int, name: str = "rank") -> DataFrame:
-    """Best k rows per group by ``order`` (ties must be broken by the caller)."""
+def top_k(df: DataFrame, keys: Sequence[str], order: Sequence, k: int, name: str = "rank",
+          spread: int = 0) -> DataFrame:
+    """Best k rows per group by ``order`` (ties must be broken by the caller).
+
+    With ``spread`` > 0 the rows of a group are first dealt into that many
+    hash slices and cut to k per slice, so a group holding a large share of
+    all rows is ranked by many tasks; the exact top k is then taken from at
+    most k * spread survivors.
+    """
+    if spread > 0:
+        cols = df.columns
+        slice_ = F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(spread))
+        ws = Window.partitionBy(*keys, "_slice").orderBy(*order)
+        df = (df.withColumn("_slice", slice_).withColumn("_sr", F.row_number().over(ws))
+                .filter(F.col("_sr") <= k).select(*cols))
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn(name, F.row_number().over(w).cast("int")).filter(F.col(name) <= k)
 
@@ -69,36 +86,101 @@ def fuse_rankings(lists: Sequence[tuple[DataFrame, float]], key: str, item: str,
     return g.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k).drop("_seen")
 
 
-def basket_neighbors(baskets: DataFrame, user: str, item: str, n: int = 20) -> DataFrame:
-    """Most similar users by shared items over sqrt(|u| |v|); ties by user id.
-
-    The pair counts come from a self-join on the item, aggregated per pair.
+def _block_basket_neighbors(n: int):
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        # One pair of user blocks: count shared items for every (query, candidate) pair in
+        # memory and keep the n most similar candidates per query user.
+        q = pdf[pdf["side"] == 0]
+        c = pdf[pdf["side"] == 1]
+        if q.empty or c.empty:
+            return pd.DataFrame({"u": pd.Series([], dtype="object"), "v": pd.Series([], dtype="object"),
+                                 "similarity": pd.Series([], dtype="float64")})
+        qu, q_idx = np.unique(q["u"].to_numpy(), return_inverse=True)
+        cu, c_idx = np.unique(c["u"].to_numpy(), return_inverse=True)
+        codes, _ = pd.factorize(pd.concat([q["i"], c["i"]], ignore_index=True))
+        q_item, c_item = codes[:len(q)], codes[len(q):]
+        order = np.argsort(c_item, kind="stable")
+        c_sorted, c_user = c_item[order], c_idx[order]
+        lo = np.searchsorted(c_sorted, q_item, "left")
+        cnt = np.searchsorted(c_sorted, q_item, "right") - lo
+        total = int(cnt.sum())
+        rep_q = np.repeat(q_idx, cnt)
+        within = np.arange(total) - np.repeat(np.cumsum(cnt) - cnt, cnt)
+        rep_c = c_user[np.repeat(lo, cnt) + within]
+        shared = np.bincount(rep_q * len(cu) + rep_c, minlength=len(qu) * len(cu)).reshape(len(qu), len(cu))
+        nq = q.groupby("u")["n"].first().reindex(qu).to_numpy().astype("int64")
+        nc = c.groupby("u")["n"].first().reindex(cu).to_numpy().astype("int64")
+        sim = shared / np.sqrt((nq[:, None] * nc[None, :]).astype("float64"))
+        sim[shared == 0] = -np.inf
+        sim[qu[:, None] == cu[None, :]] = -np.inf
+        kk = min(n, len(cu))
+        # Candidates are in id order, so a stable sort breaks equal similarities by id.
+        best = np.argsort(-sim, axis=1, kind="stable")[:, :kk]
+        vals = np.take_along_axis(sim, best, axis=1)
+        keep = np.isfinite(vals)
+        rows = np.nonzero(keep)[0]
+        return pd.DataFrame({"u": qu[rows], "v": cu[best[keep]], "similarity": vals[keep]})
+    return run
+
+
+def basket_neighbors(baskets: DataFrame, user: str, item: str, n: int = 20,
+                     pair_budget: int = 4_000_000, max_block_users: int = 2048) -> DataFrame:
+    """Most similar users by shared items over sqrt(|u| |v|); ties by user id. Exact.
+
+    Users are hashed into B blocks and every (query block, candidate block) pair
+    is one task that counts shared items in memory and returns only the best n
+    per query user, so user pairs are never shuffled. Hashing spreads a very
+    popular item's buyers over all block pairs. B is chosen so that a task
+    holds at most about ``max_block_users`` users per side and about
+    ``pair_budget`` item co-occurrences (the sum over items of buyers squared,
+    spread over B * B tasks). The shuffle carries each basket row 2 * B times.
     """
-    sizes = baskets.groupBy(user).agg(F.count(F.lit(1)).alias("_n"))
-    a = baskets.select(F.col(user).alias("u"), F.col(item).alias("_i"))
-    b = baskets.select(F.col(user).alias("v"), F.col(item).alias("_i"))
-    shared = a.join(b, "_i").filter(F.col("u") != F.col("v")).groupBy("u", "v").agg(
-        F.count(F.lit(1)).alias("shared"))
-    su = sizes.select(F.col(user).alias("u"), F.col("_n").alias("nu"))
-    sv = sizes.select(F.col(user).alias("v"), F.col("_n").alias("nv"))
-    sim = (shared.join(su, "u").join(sv, "v")
-                 .withColumn("similarity", F.col("shared") / F.sqrt(F.col("nu") * F.col("nv")))
-                 .filter(F.col("similarity") > 0))
-    return top_k(sim, ["u"], [F.col("similarity").desc(), F.col("v")], n, "nrank").select(
-        "u", "v", "similarity")
+    sizes = baskets.groupBy(user).agg(F.count(F.lit(1)).alias("n"))
+    n_users = sizes.count()
+    pairs = (baskets.groupBy(item).agg(F.count(F.lit(1)).alias("_b"))
+                    .agg(F.sum(F.col("_b") * F.col("_b")).alias("p")).first()["p"] or 0)
+    n_blocks = max(1, -(-n_users // max_block_users), math.ceil(math.sqrt(pairs / pair_budget)))
+    b = (baskets.select(F.col(user).alias("u"), F.col(item).alias("i"))
+                .join(sizes.withColumnRenamed(user, "u"), "u")
+                .withColumn("blk", F.pmod(F.xxhash64("u"), F.lit(n_blocks))))
+    blocks = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
+    queries = b.select(F.col("blk").alias("qb"), blocks.alias("cb"), "u", "i", "n", F.lit(0).alias("side"))
+    cands = b.select(blocks.alias("qb"), F.col("blk").alias("cb"), "u", "i", "n", F.lit(1).alias("side"))
+    schema = f"u {baskets.schema[user].dataType.simpleString()}, v {baskets.schema[user].dataType.simpleString()}, similarity double"
+    best = queries.unionByName(cands).groupBy("qb", "cb").applyInPandas(_block_basket_neighbors(n), schema)
+    return top_k(best, ["u"], [F.col("similarity").desc(), F.col("v")], n, "nrank").select("u", "v", "similarity")
 
 
 def user_cf(baskets: DataFrame, user: str, item: str, neighbors: int = 20, k: int = 12) -> DataFrame:
     """Score items by the summed similarity of the nearest users who have them.
 
     The user counts as its own neighbour with similarity 1; owned items stay.
+    Exact, without expanding each user's largest neighbour basket: an item
+    found only there scores exactly that neighbour's similarity, and every
+    item of that basket scores at least as much, so with ties broken by item
+    only its first k items (by item) can reach the top k. The other
+    neighbours' baskets are expanded and the largest basket's membership is
+    looked up by a join on (neighbour, item). The baskets and the neighbour
+    table are each read several times, so both are staged once.
     """
-    nb = basket_neighbors(baskets, user, item, neighbors)
+    baskets = stage_table(baskets, "baskets")
+    nb = stage_table(basket_neighbors(baskets, user, item, neighbors), "basket_neighbors")
     self_nb = baskets.select(F.col(user).alias("u")).distinct().select("u", F.col("u").alias("v"),
                                                                         F.lit(1.0).alias("similarity"))
-    nb = nb.unionByName(self_nb)
-    scored = (nb.join(baskets.select(F.col(user).alias("v"), F.col(item)), "v")
-                .groupBy("u", item).agg(F.sum("similarity").alias("score")))
+    items = baskets.select(F.col(user).alias("v"), F.col(item))
+    sizes = items.groupBy("v").agg(F.count(F.lit(1)).alias("_nv"))
+    nb = (nb.unionByName(self_nb).join(sizes, "v")
+            .withColumn("_r", F.row_number().over(Window.partitionBy("u").orderBy(F.col("_nv").desc(), F.col("v")))))
+    largest = nb.filter(F.col("_r") == 1).select("u", F.col("v").alias("g"), F.col("similarity").alias("_sg"))
+    rest = (nb.filter(F.col("_r") > 1).join(items, "v")
+              .groupBy("u", item).agg(F.sum("similarity").alias("_s")))
+    owned = items.select(F.col("v").alias("g"), item, F.lit(True).alias("_own"))
+    rest = (rest.join(largest, "u").join(owned, ["g", item], "left")
+                .select("u", item, (F.col("_s") + F.when(F.col("_own"), F.col("_sg")).otherwise(F.lit(0.0))).alias("score")))
+    first = top_k(items, ["v"], [F.col(item)], k, "_fr", spread=64).select(F.col("v").alias("g"), item)
+    only_largest = (largest.join(first, "g").join(rest.select("u", item), ["u", item], "left_anti")
+                           .select("u", item, F.col("_sg").alias("score")))
+    scored = rest.unionByName(only_largest)
     # Sums of similarities can differ in the last bits with summation order;
     # ranking on a rounded score keeps ties stable.
     return (top_k(scored, ["u"], [F.round("score", 10).desc(), F.col(item)], k)

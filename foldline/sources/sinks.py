@@ -37,6 +37,22 @@ def write_and_reload(spark: SparkSession, df: DataFrame, path: str, **kw) -> Dat
     return spark.read.parquet(path)
 
 
+def stage_table(df: DataFrame, name: str) -> DataFrame:
+    """Compute ``df`` once into a new folder under ``spark.checkpoint.dir`` and read it back.
+
+    For intermediate tables that later stages read several times: the plan
+    runs once (a plain ``checkpoint()`` would run it twice unless cached), the
+    lineage is cut, and a lost executor only costs a re-read of the folder.
+    """
+    import uuid
+
+    from foldline.session import ensure_checkpoint_dir
+    spark = df.sparkSession
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/stages/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def split_valid(df: DataFrame, reason: F.Column) -> tuple[DataFrame, DataFrame]:
     """Split rows by a reason expression: NULL means valid.
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from foldline.operators.geometry import controlled_area, path_length
 from foldline.operators.prefix import exact_threshold_from_top, ordered_prefix
+from foldline.operators.recommend import basket_neighbors
 from foldline.operators.splits import balanced_group_folds, stratified_kfold
 from foldline.operators.tables import dedupe, join_asof
 
@@ -71,3 +72,23 @@ def test_asof_join_is_strictly_backward(spark):
 def test_dedupe_keeps_first_in_order(spark):
     df = spark.createDataFrame([("a", 2, "x"), ("a", 1, "y"), ("b", 3, "z")], "k string, o int, v string")
     assert {r["k"]: r["v"] for r in dedupe(df, ["k"], ["o"]).collect()} == {"a": "y", "b": "z"}
+
+
+def test_blocked_basket_neighbors_match_brute_force(spark):
+    # Made-up baskets: one user holds most items, one item is in most baskets, and
+    # several users have identical baskets so similarities tie.
+    rnd = random.Random(11)
+    rows = {(f"u{u:02d}", f"i{rnd.randrange(30):02d}") for u in range(40) for _ in range(rnd.randrange(1, 6))}
+    rows |= {("u00", f"i{i:02d}") for i in range(25)} | {(f"u{u:02d}", "i99") for u in range(0, 40, 2)}
+    rows |= {("t1", "i01"), ("t1", "i02"), ("t2", "i01"), ("t2", "i02"), ("t3", "i01"), ("t3", "i02")}
+    df = spark.createDataFrame(sorted(rows), "u string, i string")
+    got = sorted((r["u"], r["v"], round(r["similarity"], 12)) for r in
+                 basket_neighbors(df, "u", "i", n=3, pair_budget=50, max_block_users=6).collect())
+    baskets = {}
+    for u, i in rows:
+        baskets.setdefault(u, set()).add(i)
+    want = []
+    for u, bu in baskets.items():
+        sims = [(-len(bu & bv) / math.sqrt(len(bu) * len(bv)), v) for v, bv in baskets.items() if v != u and bu & bv]
+        want += [(u, v, round(-s, 12)) for s, v in sorted(sims)[:3]]
+    assert got == sorted(want)
