@@ -74,7 +74,7 @@ def _update_session(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.
         m = int(pdf["game_time"].max())
         dur = m if dur is None else max(dur, m)
         na += int(pdf["_att"].sum())
-        nc += int((pdf["_att"] & pdf["_correct"].fillna(False).astype(bool)).sum())
+        nc += int((pdf["_att"].astype(bool) & pdf["_correct"].eq(True)).sum())
         first = pdf.sort_values(["timestamp", "event_count"]).iloc[0]
         ft = pd.Timestamp(first["timestamp"])
         if start is None or (ft, int(first["event_count"])) < (start, first_count):
