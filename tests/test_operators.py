@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from foldline.operators.geometry import controlled_area, path_length
 from foldline.operators.prefix import exact_threshold_from_top, ordered_prefix
-from foldline.operators.recommend import basket_neighbors
+from foldline.operators.recommend import basket_neighbors, user_cf
 from foldline.operators.splits import balanced_group_folds, stratified_kfold
 from foldline.operators.tables import dedupe, join_asof
 
@@ -92,3 +92,27 @@ def test_blocked_basket_neighbors_match_brute_force(spark):
         sims = [(-len(bu & bv) / math.sqrt(len(bu) * len(bv)), v) for v, bv in baskets.items() if v != u and bu & bv]
         want += [(u, v, round(-s, 12)) for s, v in sorted(sims)[:3]]
     assert got == sorted(want)
+
+
+def test_user_cf_matches_brute_force(spark):
+    # Made-up baskets: "big" owns many items that no other basket has, so the pruned
+    # expansion of each user's largest neighbour basket is exercised; scores tie often.
+    rnd = random.Random(5)
+    rows = {(f"u{u}", f"i{rnd.randrange(12):02d}") for u in range(15) for _ in range(rnd.randrange(1, 4))}
+    rows |= {("big", f"i{i:02d}") for i in range(40)} | {("big2", f"i{i:02d}") for i in range(5, 30)}
+    df = spark.createDataFrame(sorted(rows), "u string, i string")
+    got = sorted((r["u"], r["rank"], r["i"], round(r["score"], 9)) for r in user_cf(df, "u", "i", neighbors=3, k=4).collect())
+    baskets = {}
+    for u, i in rows:
+        baskets.setdefault(u, set()).add(i)
+    want = []
+    for u, bu in baskets.items():
+        sims = sorted((-len(bu & bv) / math.sqrt(len(bu) * len(bv)), v) for v, bv in baskets.items() if v != u and bu & bv)
+        nb = [(v, -s) for s, v in sims[:3]] + [(u, 1.0)]
+        score = {}
+        for v, sim in nb:
+            for i in baskets[v]:
+                score[i] = score.get(i, 0.0) + sim
+        top = sorted(score.items(), key=lambda kv: (-round(kv[1], 10), kv[0]))[:4]
+        want += [(u, r + 1, i, round(sc, 9)) for r, (i, sc) in enumerate(top)]
+    assert got == sorted(want)
