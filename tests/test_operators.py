@@ -12,6 +12,7 @@ from foldline.operators.prefix import exact_threshold_from_top, ordered_prefix
 from foldline.operators.recommend import basket_neighbors, user_cf
 from foldline.operators.splits import balanced_group_folds, stratified_kfold
 from foldline.operators.tables import dedupe, join_asof
+from foldline.operators.vectors import cosine_neighbors
 
 
 def test_voronoi_area_of_a_grid(spark):
@@ -116,3 +117,19 @@ def test_user_cf_matches_brute_force(spark):
         top = sorted(score.items(), key=lambda kv: (-round(kv[1], 10), kv[0]))[:4]
         want += [(u, r + 1, i, round(sc, 9)) for r, (i, sc) in enumerate(top)]
     assert got == sorted(want)
+
+
+def test_blocked_cosine_neighbors_match_brute_force(spark):
+    # Made-up random vectors; exact copies are the only ties, and they tie bit for bit.
+    rnd = random.Random(8)
+    vecs = [[rnd.gauss(0, 1) for _ in range(3)] for _ in range(30)]
+    vecs += [vecs[0], vecs[0], vecs[5]]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(vecs)], "id long, v array<double>")
+    got = sorted((r["vec_id"], r["neighbor"], round(r["cosine"], 9))
+                 for r in cosine_neighbors(df, "id", "v", k=4, block_rows=4).collect())
+    unit = [[x / math.sqrt(sum(y * y for y in v)) for x in v] for v in vecs]
+    want = []
+    for i, a in enumerate(unit):
+        sims = sorted((-round(sum(x * y for x, y in zip(a, b)), 12), j) for j, b in enumerate(unit) if j != i)
+        want += [(i, j, round(-s, 9)) for s, j in sims[:4]]
+    assert got == sorted(want)
