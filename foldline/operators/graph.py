@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from foldline.sources.sinks import stage_table
+
 
 def cooccurrence_edges(item_tags: DataFrame, item: str, tag: str) -> DataFrame:
     """Undirected weighted edges (a < b) between tags carried by the same item.
@@ -36,7 +38,7 @@ def label_propagation(vertices: DataFrame, edges: DataFrame, name: str, rounds:
     Every vertex starts with its own id as label; each round it takes the
     label with the largest total edge weight among its neighbours (ties to
     the smallest label), keeping its own label when it has no neighbour.
-    Rounds are bounded and the lineage is cut with checkpoints.
+    Rounds are bounded and the lineage is cut by staging the labels as a table.
     """
     und = (edges.select(F.col("a").alias("src"), F.col("b").alias("dst"), "weight")
            .unionByName(edges.select(F.col("b").alias("src"), F.col("a").alias("dst"), "weight")))
@@ -50,5 +52,5 @@ def label_propagation(vertices: DataFrame, edges: DataFrame, name: str, rounds:
         labels = (labels.join(best, "v", "left")
                         .select("v", F.coalesce("new", "label").alias("label")))
         if (r + 1) % checkpoint_every == 0:
-            labels = labels.checkpoint()
+            labels = stage_table(labels, "labels")
     return labels.select(F.col("v").alias(name), F.col("label").alias("community"))
