@@ -1,8 +1,11 @@
 """A small causal self-attention language model, trained and applied where the texts are.
 
-The model predicts subword ids. Its parameters are trained in numpy by every task
-on its own share of the training texts and then averaged. Word and id counts come
-from all training tokens.
+Attention runs over the subword ids that begin the words of a text and predicts
+the next one. Word counts then say which common word it begins. All other words
+are a token of their own, spelled out subword by subword. So each text has a
+proper probability, down to its spelling, and only common words must travel to
+the tasks. Counts come from all training texts. The attention weights are trained in
+numpy by every task on its own share of them and then averaged.
 """
 
 from __future__ import annotations
@@ -10,62 +13,84 @@ from __future__ import annotations
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldline.llm.text import map_rows, word_ids
 from foldline.sources.sinks import stage_table
 
-#: Ids of the vocabulary; an id that begins a word counts as another token.
-IDS = 49408
-START, END = IDS - 2, IDS - 1
 WINDOW, OVERLAP = 32, 8
-#: Inputs that have a vector of their own; all rarer ids share one.
-INPUTS = 1024
-CLASSES, OWN, WIDTH = 64, 48, 16
+#: Input vectors: one for each frequent first subword, one for the rest, and three marks.
+INPUTS = 512
+START, END, RARE = INPUTS - 3, INPUTS - 2, INPUTS - 1
+#: Output classes: one for each most frequent first subword, shared ones, and two marks.
+CLASSES, OWN, WIDTH = 128, 110, 16
 SHAPES = {"embed": (INPUTS, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH), "value": (WIDTH, WIDTH),
           "near": (WINDOW,), "out": (WIDTH, CLASSES), "last": (WIDTH, CLASSES), "bias": (CLASSES,)}
 _CAUSAL = np.subtract.outer(np.arange(WINDOW), np.arange(WINDOW))
 
 
-class Vocabulary:
-    """Which input vector and output class a token has, and its log-probability within the class.
+class Lexicon:
+    """Common words by number, each with its input vector, class, log-probability within the class, and base count.
 
-    The most frequent tokens are classes of their own; the rest are dealt, by rank,
-    into classes of about equal weight. Each possible token has a share.
+    The last two numbers stand for any rarer word and for the end of a text.
     """
 
-    def __init__(self, counts: np.ndarray):
-        order = np.argsort(-counts, kind="stable")
-        self.inputs = np.full(2 * IDS, INPUTS - 1)
-        self.inputs[order[:INPUTS - 1]] = np.arange(INPUTS - 1)
-        weight = counts + 0.1
-        self.classes = np.zeros(2 * IDS, np.int64)
-        self.classes[order[:OWN]] = np.arange(OWN)
-        rest = order[OWN:]
+    def __init__(self, words: list[bytes], counts: list[int], first: list[int], rare: int, texts: int):
+        self.place = {w: k for k, w in enumerate(words)}
+        n, first = np.array(counts, float), np.array(first, np.int64)
+        weight = np.bincount(first, n) if len(first) else np.zeros(1)
+        order = np.argsort(-weight, kind="stable")
+        inputs, classes = np.full(len(weight), START - 1), np.zeros(len(weight), np.int64)
+        inputs[order[:START - 1]] = np.arange(min(START - 1, len(order)))
+        classes[order[:OWN]] = np.arange(min(OWN, len(order)))
+        rest, shared = order[OWN:], CLASSES - OWN - 2
         passed = np.cumsum(weight[rest])
-        self.classes[rest] = OWN + np.minimum((passed - weight[rest]) / passed[-1] * (CLASSES - OWN), CLASSES - OWN - 1).astype(int)
-        total = np.bincount(self.classes, weight, CLASSES)
-        self.within = np.log(weight / total[self.classes]).astype(np.float32)
+        if len(rest):
+            classes[rest] = OWN + np.minimum((passed - weight[rest]) / max(passed[-1], 1) * shared, shared - 1).astype(int)
+        self.inputs = np.r_[inputs[first], RARE, END].astype(np.int64)
+        self.classes = np.r_[classes[first], CLASSES - 2, CLASSES - 1].astype(np.int64)
+        total = np.bincount(self.classes, np.r_[n, rare, texts], CLASSES)
+        self.within = np.log(np.r_[n / total[classes[first]], 1, 1])
+        self.counts = np.log10(np.r_[n, 0, texts] + 1)
+        self.counts[-2] = 0
         self.start_bias = np.log((total + 1) / (total + 1).sum()).astype(np.float32)
 
+    def read(self, words: list[bytes]) -> list[int]:
+        """The numbers of a text's words and of its end."""
+        get, rare = self.place.get, len(self.place)
+        return [*(get(w, rare) for w in words), rare + 1]
+
 
-def marked_ids(path: str):
-    """A lookup from a lower-case word (bytes) to its tokens, the first one marked as a word's beginning."""
-    ids, cache = word_ids(path), {}
+class Speller:
+    """The log-probability of a word's subword ids, each given the one before, and of stopping after the last."""
 
-    def find(word: bytes) -> bytes:
-        found = cache.get(word)
-        if found is None:
-            if len(cache) > 400_000:
-                cache.clear()
-            own = np.frombuffer(ids.__missing__(word.decode("utf-8", "replace")) or START.to_bytes(4, "little"), "<u4").copy()
-            ids.clear()
-            own[0] += IDS
-            found = cache[word] = own.tobytes()
-        return found
+    before, after = 256, 1024
 
-    return find
+    def __init__(self, counts: np.ndarray):
+        """``counts``: how many distinct words have each id; the last place counts all words, for their stops."""
+        order = np.argsort(-counts, kind="stable")
+        self.row, self.column = np.full(len(counts) + 1, self.before - 1), np.full(len(counts), self.after - 1)
+        self.row[order[:self.before - 2]] = np.arange(self.before - 2)
+        self.row[-1] = self.before - 2  # a word's beginning
+        self.column[order[:self.after - 1]] = np.arange(self.after - 1)
+        weight = counts + 0.1
+        self.within = np.where(self.column < self.after - 1, 0, np.log(weight / weight[self.column == self.after - 1].sum()))
+        self.pairs = np.zeros((self.before, self.after))
+
+    def steps(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        stop = len(self.column) - 1
+        return self.row[np.r_[stop + 1, ids]], np.r_[ids, stop]
+
+    def fit(self, pairs: np.ndarray) -> None:
+        single = pairs.sum(axis=0) + 0.5
+        mixed = pairs + 5 * single / single.sum()
+        self.pairs = np.log(mixed / mixed.sum(axis=1, keepdims=True))
+
+    def spell(self, ids: np.ndarray) -> float:
+        rows, columns = self.steps(ids)
+        return float((self.pairs[rows, self.column[columns]] + self.within[columns]).sum())
 
 
 def windows(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -80,10 +105,10 @@ def windows(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return text, np.repeat(np.cumsum(lengths) - lengths, each) + nth * step, np.where(nth > 0, OVERLAP, 0)
 
 
-def new_weights(vocabulary: Vocabulary, seed: int = 7) -> dict[str, np.ndarray]:
+def new_weights(lexicon: Lexicon, seed: int = 7) -> dict[str, np.ndarray]:
     random = np.random.default_rng(seed)
     weights = {k: (random.standard_normal(s) * (0.3 if k == "embed" else s[0] ** -0.5)).astype(np.float32) for k, s in SHAPES.items()}
-    return weights | {"near": np.zeros(WINDOW, np.float32), "bias": vocabulary.start_bias.copy(), "out": weights["out"] * 0, "last": weights["last"] * 0}
+    return weights | {"near": np.zeros(WINDOW, np.float32), "bias": lexicon.start_bias.copy(), "out": weights["out"] * 0, "last": weights["last"] * 0}
 
 
 def attend(tables: dict[str, np.ndarray], inputs: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -105,14 +130,13 @@ def scoring_tables(weights: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
             "near": _near(weights), "out": weights["out"], "last": e @ weights["last"] + weights["bias"]}
 
 
-def log_chances(tables: dict, vocabulary: Vocabulary, tokens: np.ndarray, lengths: np.ndarray, batch: int = 256) -> np.ndarray:
-    """The natural log-probability of each text; ``tokens`` lays them end to end, each ending with the end token."""
+def log_chances(tables: dict, lexicon: Lexicon, tokens: np.ndarray, lengths: np.ndarray, batch: int = 256) -> np.ndarray:
+    """The natural log-probability of each text but for the spelling of rare words; ``tokens`` lays the texts end to end."""
     text, start, skip = windows(lengths)
     ends = np.cumsum(lengths)
-    before = np.r_[START, tokens[:-1]]
-    before[ends[:-1]] = START
-    inputs, classes, within = vocabulary.inputs[before], vocabulary.classes[tokens], vocabulary.within[tokens]
-    out = np.add.reduceat(within.astype(float), ends - lengths)
+    inputs, classes = np.r_[START, lexicon.inputs[tokens[:-1]]], lexicon.classes[tokens]
+    inputs[ends[:-1]] = START
+    out = np.add.reduceat(lexicon.within[tokens], ends - lengths)
     places = np.arange(WINDOW)
     for k in range(0, len(text), batch):
         at = start[k:k + batch, None] + places
@@ -174,122 +198,164 @@ def _shaped(values: np.ndarray) -> dict[str, np.ndarray]:
     return {k: x.reshape(s).astype(np.float32) for (k, s), x in zip(SHAPES.items(), np.split(values, cuts))}
 
 
-def train(texts: DataFrame, tokenizer: str, vocabulary: Vocabulary, weights: dict[str, np.ndarray], rate: float, every: int, batch: int = 64) -> dict[str, np.ndarray]:
-    """One pass of local training over all texts, averaged by the windows each task saw.
+def train(texts: DataFrame, lexicon: Lexicon, rate: float = 0.01, every: int = 8, batch: int = 32, least_steps: int = 1000) -> dict[str, np.ndarray]:
+    """Local training over all texts, averaged by the steps of each task.
 
-    Every text gives one window in ``every``, beginning at a place that its length sets.
+    Every text gives one window in ``every``. A task with few windows goes over them
+    again, up to ``least_steps``.
     """
+    first = new_weights(lexicon)
+    sent = texts.sparkSession.sparkContext.broadcast((lexicon, first))
+
     def run(batches):
-        import pyarrow as pa
+        lexicon, first = sent.value
+        trainer, held, seen = Trainer(first, rate), [], []
+
+        def step(rows):
+            known = np.maximum(rows, 0)
+            trainer.step(np.where(rows[:, :-1] == -2, START, lexicon.inputs[known[:, :-1]]), lexicon.classes[known[:, 1:]], rows[:, 1:] >= 0)
 
-        find, trainer, held, seen = marked_ids(tokenizer), Trainer(weights, rate), [], 0
         for part in batches:
             for data in part.column(0).to_pylist():
                 words = data.lower().split()
-                stride = WINDOW * every // 2  # a window takes about half as many words
-                for k in range(len(words) % stride if len(words) > stride else 0, len(words) + 1, stride):
-                    ids = np.frombuffer(b"".join(map(find, words[k:k + WINDOW])), "<u4").astype(np.int64)
-                    before = [int(np.frombuffer(find(words[k - 1]), "<u4")[-1])] if k else [START]
-                    line = np.r_[before, ids, [END] * (k + WINDOW >= len(words))][:WINDOW + 1].astype(np.int64)
-                    if len(line) > 1:
-                        held.append(np.r_[line, np.full(WINDOW + 1 - len(line), -1)])
+                stride = WINDOW * every
+                for k in range(len(words) % stride // WINDOW * WINDOW if len(words) > stride else 0, len(words) + 1, stride):
+                    line = ([-2] if k == 0 else []) + lexicon.read(words[max(0, k - 1):k + WINDOW])
+                    line = line[:-1] if k + WINDOW < len(words) else line
+                    held.append((line + [-1] * WINDOW)[:WINDOW + 1])
                     if len(held) == batch:
                         rows, held = np.array(held), []
-                        trainer.step(vocabulary.inputs[rows[:, :-1]], vocabulary.classes[rows[:, 1:]], rows[:, 1:] >= 0)
-                        seen += 1
+                        step(rows)
+                        if len(seen) < least_steps:
+                            seen.append(rows)
+        if held:
+            seen.append(np.array(held))
         if seen:
-            yield pa.RecordBatch.from_arrays([pa.array([seen]), pa.array([_flat(trainer.weights).astype(float).tolist()], pa.list_(pa.float64()))], ["seen", "weights"])
+            for k in range(trainer.steps, least_steps):
+                step(seen[k % len(seen)])
+            yield pa.RecordBatch.from_arrays([pa.array([trainer.steps]), pa.array([_flat(trainer.weights).astype(float).tolist()], pa.list_(pa.float64()))], ["steps", "weights"])
 
-    each = stage_table(texts.select("data").mapInArrow(run, "seen long, weights array<double>"), "trained-weights")
-    mean = (each.select("seen", F.posexplode("weights").alias("at", "w")).groupBy("at")
-            .agg((F.sum(F.col("w") * F.col("seen")) / F.sum("seen")).alias("w")).orderBy("at").collect())  # one row for each parameter
-    return _shaped(np.array([r["w"] for r in mean])) if mean else weights
+    each = texts.select("data").mapInArrow(run, "steps long, weights array<double>")
+    mean = (each.select("steps", F.posexplode("weights").alias("at", "w")).groupBy("at")
+            .agg((F.sum(F.col("w") * F.col("steps")) / F.sum("steps")).alias("w")).toPandas().sort_values("at"))  # one row for each parameter
+    return _shaped(mean["w"].to_numpy()) if len(mean) else first
 
 
 def count_words(texts: DataFrame) -> DataFrame:
-    """``word, n`` over all texts; the empty word stands for the end of each text."""
-    def run(batches):
-        import pyarrow as pa
+    """``word, n``: all words of ``data`` and how often they occur in rows that are not ``held_out``.
 
-        def rows(counts):
+    The empty word stands for the end of each text.
+    """
+    def run(batches):
+        def rows(known, counts):
+            for w in known:
+                counts.setdefault(w, 0)
             return pa.RecordBatch.from_arrays([pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())], ["word", "n"])
 
-        counts: Counter = Counter()
+        counts, other = Counter(), set()
         for batch in batches:
-            for data in batch.column(0).to_pylist():
-                counts.update(data.lower().split())
-                counts[b""] += 1
-                if len(counts) > 500_000:
-                    yield rows(counts)
-                    counts = Counter()
-        yield rows(counts)
+            for data, held in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                (other if held else counts).update(data.lower().split())
+                counts[b""] += not held
+            if len(counts) + len(other) > 500_000:
+                yield rows(other, counts)
+                counts, other = Counter(), set()
+        yield rows(other, counts)
 
-    return texts.select("data").mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return texts.select("data", "held_out").mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def count_tokens(words: DataFrame, tokenizer: str) -> np.ndarray:
-    """How often each token occurs, from the counted words."""
+def with_ids(words: DataFrame, tokenizer: str) -> DataFrame:
+    """Add each word's subword ids, little-endian unsigned 32-bit."""
     def run(batches):
-        import pyarrow as pa
-
-        find, counts = marked_ids(tokenizer), np.zeros(2 * IDS, np.int64)
+        ids = word_ids(tokenizer)
         for batch in batches:
-            for word, n in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                for i in np.frombuffer(find(word), "<u4").tolist() if word else [END]:
-                    counts[i] += n
-        found = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], ["id", "n"])
-
-    out = np.zeros(2 * IDS)
-    for r in words.mapInArrow(run, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect():  # one row for each token at most
-        out[r["id"]] = r["n"]
-    return out
+            found = []
+            for word in batch.column(0).to_pylist():
+                found.append(ids.__missing__(word.decode("utf-8", "replace")) if word else b"")
+                ids.clear()
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.binary())], ["word", "n", "ids"])
+
+    return words.mapInArrow(run, "word binary, n long, ids binary")
+
+
+def fit_speller(words: DataFrame, ids: int) -> Speller:
+    """Count ids and neighbouring ids over the distinct training words; ``ids`` is the vocabulary's size."""
+    def totals(count, size: int) -> np.ndarray:
+        def run(batches):
+            out = np.zeros(size, np.int64)
+            for batch in batches:
+                for own in batch.column(0).to_pylist():
+                    np.add.at(out, count(np.frombuffer(own, "<u4").astype(np.int64)), 1)
+            found = np.flatnonzero(out)
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(out[found])], ["at", "n"])
+
+        found = words.filter("n > 0 and word != X''").select("ids").mapInArrow(run, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toPandas()
+        out = np.zeros(size)
+        out[found["at"].to_numpy(np.int64)] = found["n"]
+        return out
+
+    speller = Speller(totals(lambda own: np.r_[own, ids], ids + 1))
+
+    def pairs(own):
+        rows, columns = speller.steps(own)
+        return rows * speller.after + speller.column[columns]
+
+    speller.fit(totals(pairs, speller.before * speller.after).reshape(speller.before, speller.after))
+    return speller
 
 
 def score_texts(docs: DataFrame, tokenizer: str, id_column: str = "doc_id", text_column: str = "text", held_out_column: str = "held_out",
-                frequent: int = 100_000, every: int = 16) -> DataFrame:
+                common: int = 100_000, ids: int = 49_408) -> DataFrame:
     """One row per document: how probable its text is, to the attention model and to word frequencies.
 
     Columns: ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score``, scores
-    as base-10 logarithms. Everything is learned from rows that are not held out;
-    without any, the model is uniform over its classes. A null text is an empty one,
-    which still has its end. Repeated rows stay. Only the ``frequent`` most frequent words travel to
-    the tasks; the counts of all others are joined.
+    as base-10 logarithms. Everything is learned from rows that are not held out. A
+    null text is an empty one, which still has its end. Repeated rows stay. The
+    ``common`` most frequent words travel to the tasks; all others are joined.
     """
     own = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("doc_id"), F.coalesce(F.col(held_out_column), F.lit(False)).alias("held_out"),
                       F.coalesce(F.col(text_column), F.lit("")).cast("binary").alias("data"))
-    texts = own.filter(~F.col("held_out"))
-    words = stage_table(count_words(texts), "word-counts")
-    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    common = {bytes(r["word"]): float(np.log10(r["n"] + 1)) for r in words.orderBy(F.desc("n"), "word").limit(frequent).collect()}
-    vocabulary = Vocabulary(count_tokens(words, tokenizer))
-    # The first pass finds a common start; averages of separately started models mean little.
-    weights = train(texts.coalesce(1) if total < 1_000_000 else texts, tokenizer, vocabulary, new_weights(vocabulary), 0.01, every)
-    sent = docs.sparkSession.sparkContext.broadcast((common, vocabulary, scoring_tables(weights)))
+    words = stage_table(with_ids(count_words(own), tokenizer), "word-counts")
+    seen = words.filter("n > 0")
+    total, distinct = seen.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    texts = (seen.filter("word = X''").first() or {"n": 0})["n"]
+    top = seen.filter("n > 1 and word != X''").orderBy(F.desc("n"), "word").limit(common).toPandas()
+    others = total - texts - int(top["n"].sum())
+    new = min(1.0, max(seen.filter("n = 1").count(), 1) / max(others, 1))  # how many of the other words to expect for the first time
+    lexicon = Lexicon(list(map(bytes, top["word"])), top["n"].tolist(), [int.from_bytes(x[:4], "little") for x in top["ids"]], others, texts)
+    speller = fit_speller(words, ids)
+    tables = scoring_tables(train(own.filter(~F.col("held_out")), lexicon))
+    sent = docs.sparkSession.sparkContext.broadcast((lexicon, tables))
 
     def rows(batch):
-        known, vocabulary, tables = sent.value
-        find, get = marked_ids(tokenizer), known.get
+        lexicon, tables = sent.value
+        other = len(lexicon.place)
         for k in range(0, len(batch["row"]), 256):
-            lines, parts, lengths = [], [], []
+            lines, rare = [], []
             for data in batch["data"][k:k + 256]:
                 found = data.lower().split()
-                parts += map(find, found)
-                parts.append(END.to_bytes(4, "little"))
-                values = [get(w) for w in found]
-                rare = [w for w, v in zip(found, values) if v is None]
-                lines.append((len(found) + 1, len(found) - len(rare) + (b"" in known), sum(v for v in values if v is not None) + known.get(b"", 0.0), rare))
-                lengths.append(len(parts))
-            tokens = np.frombuffer(b"".join(parts), "<u4").astype(np.int64)
-            ends = np.flatnonzero(tokens == END) + 1
-            chances = log_chances(tables, vocabulary, tokens, np.diff(np.r_[0, ends])) / np.log(10)
-            for row, i, held, line, chance in zip(batch["row"][k:], batch["doc_id"][k:], batch["held_out"][k:], lines, chances.tolist()):
-                yield row, i, held, *line, chance
+                line = lexicon.read(found)
+                rare.append([w for w, at in zip(found, line) if at == other])
+                lines.append(np.array(line))
+            lengths, tokens = np.array(list(map(len, lines))), np.concatenate(lines)
+            base = np.add.reduceat(lexicon.counts[tokens], np.cumsum(lengths) - lengths)
+            chances = log_chances(tables, lexicon, tokens, lengths)
+            yield from zip(batch["row"][k:], batch["doc_id"][k:], batch["held_out"][k:], lengths.tolist(), (len(x) for x in rare), base.tolist(), rare, chances.tolist())
 
     kind = own.schema["doc_id"].dataType.simpleString()
-    scored = stage_table(map_rows(own, f"row long, doc_id {kind}, held_out boolean, n_tokens long, n_known long, base double, rare array<binary>, score double", rows), "scored-texts")
-    rare = (scored.select("row", F.explode("rare").alias("word")).join(words, "word")
-            .groupBy("row").agg(F.count("*").alias("more_known"), F.sum(F.log10(F.col("n") + 1)).alias("more")))
+    scored = stage_table(map_rows(own, f"row long, doc_id {kind}, held_out boolean, n_tokens long, n_rare long, base double, rare array<binary>, chance double", rows), "scored-texts")
+
+    def spelled(batch):
+        for word, n, own in zip(batch["word"], batch["n"], batch["ids"]):
+            spelling = speller.spell(np.frombuffer(own, "<u4").astype(np.int64)) + np.log(new)
+            yield word, n, float(np.logaddexp(spelling, np.log((1 - new) * n / others)) if n and new < 1 else spelling)
+
+    rare = (scored.select("row", F.explode("rare").alias("word")).join(map_rows(words, "word binary, n long, spelled double", spelled), "word")
+            .groupBy("row").agg(F.sum((F.col("n") > 0).cast("long")).alias("known"), F.sum(F.log10(F.col("n") + 1)).alias("more"), F.sum("spelled").alias("spelled")))
+    nothing = F.lit(0.0)
     return scored.join(rare, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("more", F.lit(0.0)) - F.col("n_tokens") * F.log10(F.lit(float(total + distinct + 1)))).alias("base_score"), "score")
+        "doc_id", "held_out", "n_tokens", (F.col("n_tokens") - F.col("n_rare") + F.coalesce("known", F.lit(0)) - F.lit(int(texts == 0))).alias("n_known"),
+        F.lit(total).cast("long").alias("train_tokens"),
+        (F.col("base") + F.coalesce("more", nothing) - F.col("n_tokens") * F.log10(F.lit(float(total + distinct + 1)))).alias("base_score"),
+        ((F.col("chance") + F.coalesce("spelled", nothing)) / float(np.log(10))).alias("score"))

@@ -26,7 +26,7 @@ def _winnow(grams: Column, window: int) -> Column:
 
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, span: int = 10, gram: int = 5, id_column: str = "doc_id", text_column: str = "text",
                    item_column: str = "item_id", item_text_column: str = "text") -> DataFrame:
-    """One row per document: ``doc_id, n_words, n_hit, n_items, items, hits``.
+    """One row per document: ``doc_id, text_md5, n_words, n_hit, n_items, items, hits``.
 
     A word is hit if it lies in ``span`` consecutive words that a benchmark item has
     too; an item with fewer words must occur whole. ``items`` lists the ids of
@@ -78,6 +78,12 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, span: int = 10, gram:
         .otherwise(F.concat(done, F.array(x))))
     found = runs.groupBy("key").agg(F.array_sort(F.collect_set("item")).alias("items"), merged.alias("hits"))
     return seen.select("doc_id", "key", "n_words").join(found, "key", "left").select(
-        "doc_id", "n_words", F.coalesce(F.aggregate("hits", F.lit(0).cast("long"), lambda n, x: n + x["end"] - x["start"]), F.lit(0)).alias("n_hit"),
+        "doc_id", F.col("key").alias("text_md5"), "n_words", F.coalesce(F.aggregate("hits", F.lit(0).cast("long"), lambda n, x: n + x["end"] - x["start"]), F.lit(0)).alias("n_hit"),
         F.coalesce(F.size("items"), F.lit(0)).cast("long").alias("n_items"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"), F.coalesce("hits", none).alias("hits"))
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_column: str = "text", **options) -> DataFrame:
+    """The rows of ``docs`` whose texts have no hit; ``options`` as in :func:`benchmark_hits`."""
+    bad = benchmark_hits(docs, benchmark, text_column=text_column, **options).filter("n_hit > 0").select(F.col("text_md5").alias("__bad")).distinct()
+    return docs.join(bad, F.unhex(F.md5(F.coalesce(F.col(text_column), F.lit("")))) == F.col("__bad"), "left_anti")

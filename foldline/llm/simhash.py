@@ -110,6 +110,19 @@ def fingerprint_links(prints: DataFrame, max_bits: int = 4) -> DataFrame:
             .mapInArrow(link, "a long, b long").distinct())
 
 
+def _signed(text: str | None, shingle_words: int) -> int:
+    value = simhash(text, shingle_words)
+    return value - (1 << 64) if value >> 63 else value
+
+
+def _groups(marked: DataFrame, max_bits: int) -> DataFrame:
+    """``print, root, first`` for rows with ``print`` and an orderable ``first``: the group of each fingerprint and its least row."""
+    prints = stage_table(marked.groupBy("print").agg(F.min("first").alias("first")), "distinct-fingerprints")
+    roots = components(fingerprint_links(prints, max_bits)).select(F.col("node").alias("print"), "root")
+    rooted = stage_table(prints.join(roots, "print", "left").select("print", "first", F.coalesce("root", "print").alias("root")), "fingerprint-roots")
+    return rooted.select("print", "root").join(rooted.groupBy("root").agg(F.min("first").alias("first")), "root")
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                     shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """One row per document: ``doc_id, fingerprint, component_id``.
@@ -125,14 +138,23 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     def rows(batch):
         for i, text in zip(batch["doc_id"], batch["text"]):
-            value = simhash(text, shingle_words)
-            yield i, value - (1 << 64) if value >> 63 else value
+            yield i, _signed(text, shingle_words)
 
     id_type = own.schema["doc_id"].dataType.simpleString()
     marked = stage_table(map_rows(own, f"doc_id {id_type}, print long", rows), "fingerprints")
-    prints = stage_table(marked.groupBy("print").agg(F.min("doc_id").alias("doc_id")), "distinct-fingerprints")
-    roots = components(fingerprint_links(prints, max_bits)).select(F.col("node").alias("print"), "root")
-    rooted = stage_table(prints.join(roots, "print", "left").select("print", "doc_id", F.coalesce("root", "print").alias("root")), "fingerprint-roots")
-    least = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    return (marked.join(rooted.select("print", "root").join(least, "root"), "print")
-            .select("doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id"))
+    groups = _groups(marked.withColumnRenamed("doc_id", "first"), max_bits)
+    return marked.join(groups, "print").select("doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), F.col("first").alias("component_id"))
+
+
+def keep_one_of_each(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
+    """The rows of ``docs`` without near-duplicates: the smallest id of each group stays, nulls last, and one row of equal ones."""
+    from pyspark.sql.functions import pandas_udf
+
+    @pandas_udf("long")
+    def printed(texts):
+        return texts.map(lambda x: _signed(x, shingle_words))
+
+    marked = stage_table(docs.withColumns({"__row": F.monotonically_increasing_id(), "__print": printed(F.col(text_column))}), "fingerprinted")
+    first = F.struct(F.col(id_column).isNull().alias("none"), F.col(id_column).alias("id"), F.col("__row").alias("row"))
+    kept = _groups(marked.select(F.col("__print").alias("print"), first.alias("first")), max_bits).select(F.col("first.row").alias("__row")).distinct()
+    return marked.join(kept, "__row", "left_semi").drop("__row", "__print")
