@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from foldline.llm.text import map_rows, word_ids
 from foldline.sources.sinks import stage_table
 
-WINDOW, OVERLAP = 32, 8
+WINDOW, OVERLAP = 32, 4
 #: Input vectors: one for each frequent first subword, one for the rest, and three marks.
 INPUTS = 512
 START, END, RARE = INPUTS - 3, INPUTS - 2, INPUTS - 1
@@ -198,7 +198,7 @@ def _shaped(values: np.ndarray) -> dict[str, np.ndarray]:
     return {k: x.reshape(s).astype(np.float32) for (k, s), x in zip(SHAPES.items(), np.split(values, cuts))}
 
 
-def train(texts: DataFrame, lexicon: Lexicon, rate: float = 0.01, every: int = 8, batch: int = 32, least_steps: int = 1000) -> dict[str, np.ndarray]:
+def train(texts: DataFrame, lexicon: Lexicon, rate: float = 0.01, every: int = 16, batch: int = 32, least_steps: int = 300) -> dict[str, np.ndarray]:
     """Local training over all texts, averaged by the steps of each task.
 
     Every text gives one window in ``every``. A task with few windows goes over them
