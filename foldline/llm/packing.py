@@ -8,7 +8,7 @@ numbers the pieces of each length and looks up their places.
 from __future__ import annotations
 
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from math import ceil
 
 import numpy as np
@@ -53,13 +53,13 @@ def configurations(sizes: np.ndarray, demand: np.ndarray, size: int) -> list[tup
         basis[:, int(ratio.argmin())] = new
 
 
-def plan_sequences(counts: dict[int, int], size: int, groups: int = 48, small: int = 8) -> list[tuple[int, list[tuple[int, int]]]]:
+def plan_sequences(counts: dict[int, int], size: int, groups: int = 48, small: int = 4) -> list[tuple[int, list[tuple[int, int]]]]:
     """Contents of all sequences as runs ``(how many, [(length, copies), ...])``.
 
     Lengths over ``size / small`` are dealt, by rank, into ``groups`` groups of equal
     cardinality and rounded up to the largest of their group. The few sizes left
     are packed by their best configurations; then the actual lengths take the
-    places, and everything else fills the remaining room by best fit.
+    places, the last of each sequence by best fit, and everything else fills the remaining room by best fit.
     """
     runs: dict[int, list] = defaultdict(list)  # by room left
     left = dict(counts)
@@ -69,43 +69,35 @@ def plan_sequences(counts: dict[int, int], size: int, groups: int = 48, small: i
     total = sum(c for _, c in large)
     if total >= groups:
         bounds = [total * g // groups for g in range(groups + 1)]
-        dealt, at, g = [[] for _ in range(groups)], 0, 0
+        demand, lowest, at, g = {}, {}, 0, 0  # by rounded size
         for length, c in large:
             while c:
                 take = min(c, bounds[g + 1] - at)
-                dealt[g].append([length, take])
+                if at == bounds[g]:
+                    top = length
+                demand[top], lowest[top] = demand.get(top, 0) + take, length
                 at, c = at + take, c - take
                 g += at == bounds[g + 1]
-        merged: dict[int, list] = {}
-        for own in dealt:
-            merged.setdefault(own[0][0], []).extend(own)
-        sizes = np.array(list(merged))
-        demand = np.array([sum(c for _, c in own) for own in merged.values()], float)
-        members = [list(reversed(own)) for own in merged.values()]
-        for times, pattern in configurations(sizes, demand, size):
-            places = [k for k, n in enumerate(pattern) for _ in range(n)]
+        sizes = np.array(list(demand))
+        for times, pattern in configurations(sizes, np.array(list(demand.values()), float), size):
+            places = [int(sizes[k]) for k, n in enumerate(pattern) for _ in range(n)]
             while times:
-                wanted = [places.count(k) for k in range(len(sizes))]
-                here = min([times, *(members[k][-1][1] // wanted[k] for k in set(places))])
-                content: list = []
-                if here:
-                    for k in set(places):
-                        content.append((members[k][-1][0], wanted[k]))
-                        members[k][-1][1] -= here * wanted[k]
-                else:  # the next sequence takes different lengths of one group
-                    here = 1
-                    for k in places:
-                        while not members[k][-1][1]:
-                            members[k].pop()
-                        members[k][-1][1] -= 1
-                        content.append((members[k][-1][0], 1))
-                for k in set(places):
-                    while members[k] and not members[k][-1][1]:
-                        members[k].pop()
-                for length, n in content:
-                    left[length] -= here * n
-                runs[size - sum(length * n for length, n in content)].append((here, content))
-                times -= here
+                content, room = Counter(), size
+                for k, top in enumerate(places, 1):  # the last place also uses what rounding left over
+                    own = range(top, lowest[top] - 1, -1) if k < len(places) else range(room, 0, -1)
+                    length = next((n for n in own if left.get(n, 0) > content[n]), None)
+                    if length is None:
+                        break
+                    content[length] += 1
+                    room -= length
+                else:
+                    here = min([times, *(left[n] // c for n, c in content.items())])
+                    for n, c in content.items():
+                        left[n] -= here * c
+                    runs[room].append((here, list(content.items())))
+                    times -= here
+                    continue
+                break  # a group ran out: best fit places the rest
     for length in sorted(left, reverse=True):
         n = left[length]
         while n:
