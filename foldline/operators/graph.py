@@ -31,19 +31,20 @@ def degree_table(vertices: DataFrame, edges: DataFrame, name: str) -> DataFrame:
                     .withColumn("leaf", F.col("degree") == 1))
 
 
-def label_propagation(vertices: DataFrame, edges: DataFrame, name: str, rounds: int = 10,
-                      checkpoint_every: int = 3) -> DataFrame:
+def label_propagation(vertices: DataFrame, edges: DataFrame, name: str) -> DataFrame:
     """Weighted label propagation on an undirected graph.
 
     Every vertex starts with its own id as label; each round it takes the
     label with the largest total edge weight among its neighbours (ties to
     the smallest label), keeping its own label when it has no neighbour.
-    Rounds are bounded and the lineage is cut by staging the labels as a table.
+    Rounds end when a state comes back: labels are then stable, or two states
+    alternate for ever. Each state is staged as a table, which cuts the lineage.
     """
     und = (edges.select(F.col("a").alias("src"), F.col("b").alias("dst"), "weight")
            .unionByName(edges.select(F.col("b").alias("src"), F.col("a").alias("dst"), "weight")))
     labels = vertices.select(F.col(name).alias("v"), F.col(name).alias("label"))
-    for r in range(rounds):
+    seen = set()
+    while True:
         votes = (und.join(labels.withColumnRenamed("v", "dst"), "dst")
                     .groupBy("src", "label").agg(F.sum("weight").alias("w")))
         best = (votes.withColumn("_r", F.row_number().over(
@@ -51,6 +52,9 @@ def label_propagation(vertices: DataFrame, edges: DataFrame, name: str, rounds:
                      .filter(F.col("_r") == 1).select(F.col("src").alias("v"), F.col("label").alias("new")))
         labels = (labels.join(best, "v", "left")
                         .select("v", F.coalesce("new", "label").alias("label")))
-        if (r + 1) % checkpoint_every == 0:
-            labels = stage_table(labels, "labels")
+        labels = stage_table(labels, "labels")
+        state = labels.agg(F.bit_xor(F.xxhash64("v", "label"))).first()[0]
+        if state in seen:
+            break
+        seen.add(state)
     return labels.select(F.col("v").alias(name), F.col("label").alias("community"))

@@ -8,6 +8,7 @@ is the seven days before the test week.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from foldline.operators.aggregates import share_profile, value_counts
 from foldline.operators.recommend import (coverage, expand, fuse_rankings, global_top, map_at_k, top_k,
                                           user_cf)
 from foldline.sources import tables as T
-from foldline.sources.sinks import write_and_reload
+from foldline.sources.sinks import stage_table, write_and_reload
 from foldline.session import work_path
 
 # Index groups of the article table, and their share column names.
@@ -387,7 +388,7 @@ def candidate_coverage(spark: SparkSession, d: str) -> DataFrame:
     own = hist.select("customer_id", "article_id").distinct()
     pop = last_week_popular(p).select("article_id")
     cands = own.unionByName(expand(customers, pop, max_rows=12).select("customer_id", "article_id"))
-    test_start = p.filter("is_test").agg(F.min("t_dat").alias("_ts"))
+    test_start = p.agg(F.date_sub(F.max("t_dat"), 6).alias("_ts"))
     seg = (hist.groupBy("customer_id").agg(F.max("t_dat").alias("_last")).crossJoin(F.broadcast(test_start))
                .select("customer_id", F.when(F.col("_last") >= F.date_sub("_ts", 28), "active")
                        .otherwise("lapsed").alias("segment")))
@@ -398,7 +399,7 @@ def candidate_coverage(spark: SparkSession, d: str) -> DataFrame:
 
 CANDIDATE_COVERAGE_SQL = "with " + _WEEKS_SQL + """,
 t as (select distinct customer_id, article_id from pw where is_test),
-ts as (select min(t_dat) ts from pw where is_test),
+ts as (select max(t_dat) - 6 ts from pw),
 pop as (select article_id from pw where is_last_week group by 1 order by count(*) desc, article_id limit 12),
 cand as (select distinct customer_id, article_id from pw where not is_test
          union select c.customer_id, pop.article_id from (select distinct customer_id from t) c, pop),
@@ -461,24 +462,33 @@ def weekly_table(p: DataFrame) -> DataFrame:
 
 
 def upsert_week(spark: SparkSession, table_path: str, week_rows: DataFrame) -> None:
-    """Merge one loaded week into the weekly table, replacing that week's rows.
+    """Merge loaded purchases into the weekly table by customer, article and week.
 
-    The table is partitioned by week_start; dynamic partition overwrite
-    replaces only the partitions present in the load, so rerunning a week
-    leaves the table unchanged.
+    Rows of the touched weeks whose keys the load does not carry stay as they are,
+    so a rerun leaves the table unchanged. Only folders of touched weeks are
+    rewritten; the mode is set on this writer and not on the session.
     """
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    (weekly_table(week_rows).repartition("week_start")
-        .write.mode("overwrite").partitionBy("week_start").parquet(table_path))
+    new = stage_table(weekly_table(week_rows), "loaded_weeks")
+    merged = new
+    try:
+        old = spark.read.schema(new.schema).parquet(table_path)
+        kept = old.join(new.select("week_start").distinct(), "week_start", "left_semi").join(
+            new, ["customer_id", "article_id", "week_start"], "left_anti")
+        merged = stage_table(new.unionByName(kept), "merged_weeks")
+    except AnalysisException as missing:  # the first load creates the table
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+    (merged.repartition("week_start", F.pmod(F.xxhash64("customer_id"), F.lit(8)))
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("week_start").parquet(table_path))
 
 
 def purchases_weekly_upsert(spark: SparkSession, d: str, out: str | None = None) -> DataFrame:
     """Build the weekly purchase table by merging each week, in reverse order, then one week again."""
-    p = T.purchases(spark, d).withColumn("_w", week_start_wednesday("t_dat"))
+    p = T.purchases(spark, d)
     path = out or work_path(spark, "purchases_weekly", fresh=True)
-    weeks = [r[0] for r in p.select("_w").distinct().orderBy(F.col("_w").desc()).collect()]
+    weeks = [r[0] for r in p.select(week_start_wednesday("t_dat").alias("w")).distinct().orderBy(F.col("w").desc()).collect()]
     for w in weeks + weeks[:1]:
-        upsert_week(spark, path, p.filter(F.col("_w") == F.lit(w)).drop("_w"))
+        upsert_week(spark, path, p.filter(F.col("t_dat").between(F.lit(w), F.date_add(F.lit(w), 6))))
     return spark.read.parquet(path).select("customer_id", "article_id", "week_start", "n_units", "spend", "channels")
 
 

@@ -68,7 +68,7 @@ from p left join q using (tag) left join l using (tag)
 """
 
 
-def tag_communities(spark: SparkSession, d: str, rounds: int = 10) -> DataFrame:
+def tag_communities(spark: SparkSession, d: str) -> DataFrame:
     """Tag communities by weighted label propagation, and each question's majority community.
 
     Isolated and leaf tags are set aside during propagation: a leaf joins its
@@ -83,7 +83,7 @@ def tag_communities(spark: SparkSession, d: str, rounds: int = 10) -> DataFrame:
     core = deg.filter(F.col("degree") > 1).select("tag")
     core_edges = (edges.join(core.withColumnRenamed("tag", "a"), "a", "left_semi")
                        .join(core.withColumnRenamed("tag", "b"), "b", "left_semi"))
-    comm = label_propagation(core, core_edges, "tag", rounds)
+    comm = label_propagation(core, core_edges, "tag")
     leaves = deg.filter("leaf").select("tag")
     leaf_nb = (edges.select(F.col("a").alias("tag"), F.col("b").alias("nb"))
                .unionByName(edges.select(F.col("b").alias("tag"), F.col("a").alias("nb")))
