@@ -468,13 +468,13 @@ def upsert_week(spark: SparkSession, table_path: str, week_rows: DataFrame) -> N
     so a rerun leaves the table unchanged. Only folders of touched weeks are
     rewritten; the mode is set on this writer and not on the session.
     """
-    new = stage_table(weekly_table(week_rows), "loaded_weeks")
-    merged = new
+    new = merged = weekly_table(week_rows)
+    weeks = [r[0] for r in week_rows.select(week_start_wednesday("t_dat")).distinct().collect()]
     try:
-        old = spark.read.schema(new.schema).parquet(table_path)
-        kept = old.join(new.select("week_start").distinct(), "week_start", "left_semi").join(
-            new, ["customer_id", "article_id", "week_start"], "left_anti")
-        merged = stage_table(new.unionByName(kept), "merged_weeks")
+        old = spark.read.schema(new.schema).parquet(table_path).filter(F.col("week_start").isin(weeks))
+        if not old.isEmpty():
+            kept = old.join(new, ["customer_id", "article_id", "week_start"], "left_anti")
+            merged = stage_table(new.unionByName(kept), "merged_weeks")  # the write replaces what this reads
     except AnalysisException as missing:  # the first load creates the table
         if missing.getCondition() != "PATH_NOT_FOUND":
             raise
