@@ -16,10 +16,11 @@ from foldline.sources.sinks import stage_table
 
 KINDS = ("email", "ip", "card", "phone")
 #: Exact forms. Possessive repeats and the look-behinds keep long runs of one character linear.
+#: Runs of fewer than 12 digits can't be cards and are passed over as a whole.
 FORMS = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
-    "card": r"[0-9](?:[\x20-]?[0-9])++",
+    "card": r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){11,}+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 #: Other ways to write the same; these never decide alone.
@@ -28,7 +29,7 @@ LOOSE = {
     "phone": r"(?<![0-9+.(-])(?<!\+[0-9]\x20)\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9.-])",
 }
 #: A cheap test that a text can hold a form at all.
-NEEDS = {"email": r"@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][\x20-]?[0-9]", "phone": r"\+[0-9]"}
+NEEDS = {"email": r"@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9](?:[\x20-]?[0-9]){11}", "phone": r"\+[0-9]"}
 #: Gazetteer: common top-level domains, card number beginnings, and calling codes.
 KNOWN = {
     "email": r"(?i)\.(?:com|org|net|edu|gov|info|io|de|fr|es|uk|eu)$",

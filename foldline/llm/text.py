@@ -109,10 +109,13 @@ def match_spans(text: Column, pattern: Column | str) -> Column:
     found = F.regexp_extract_all(text, pattern, F.lit(0))
     parts = F.arrays_zip(F.slice(F.split(text, pattern, -1), 1, F.size(found)).alias("gap"), found.alias("match"))
     none = F.array().cast("array<struct<start:int,end:int,match:string>>")
-    return F.aggregate(
-        parts, F.struct(F.lit(0).alias("at"), none.alias("spans")),
-        lambda s, p: F.struct((s["at"] + F.length(p["gap"]) + F.length(p["match"])).alias("at"),
-                              F.concat(s["spans"], F.array(F.struct((s["at"] + F.length(p["gap"])).alias("start"),
-                                                                    (s["at"] + F.length(p["gap"]) + F.length(p["match"])).alias("end"),
-                                                                    p["match"].alias("match")))).alias("spans")),
-        lambda s: s["spans"])
+
+    def add(s, p):
+        start = s["at"] + F.length(p["gap"])
+        end = start + F.length(p["match"])
+        full = F.size(s["spans"]) >= 256  # appending copies an array, so spans go to the long one in blocks
+        return F.struct(end.alias("at"), F.concat(F.when(full, none).otherwise(s["spans"]), F.array(F.struct(start.alias("start"), end.alias("end"), p["match"].alias("match")))).alias("spans"),
+                        F.when(full, F.concat(s["blocks"], F.array(s["spans"]))).otherwise(s["blocks"]).alias("blocks"))
+
+    begin = F.struct(F.lit(0).alias("at"), none.alias("spans"), F.array().cast("array<array<struct<start:int,end:int,match:string>>>").alias("blocks"))
+    return F.aggregate(parts, begin, add, lambda s: F.flatten(F.concat(s["blocks"], F.array(s["spans"]))))
