@@ -21,11 +21,14 @@ from foldline.llm.text import map_rows, word_ids
 from foldline.sources.sinks import stage_table
 
 WINDOW, OVERLAP = 32, 4
-#: Input vectors: one for each frequent first subword, one for the rest, and three marks.
+#: Groups of words that go together, such as languages, and how many words before a window tell its group.
+GROUPS, BEFORE = 8, 64
+#: Input vectors: one for each frequent first subword, one for the rest, one for each group, and three marks.
 INPUTS = 512
 START, END, RARE = INPUTS - 3, INPUTS - 2, INPUTS - 1
-#: Output classes: one for each most frequent first subword, shared ones, and two marks.
-CLASSES, OWN, WIDTH = 128, 110, 16
+#: Output classes: one for each most frequent word, bands of frequency in each group, and two marks.
+BANDS, CLASSES, WIDTH = 4, 96, 16
+OWN = CLASSES - 2 - GROUPS * BANDS
 SHAPES = {"embed": (INPUTS, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH), "value": (WIDTH, WIDTH),
           "near": (WINDOW,), "out": (WIDTH, CLASSES), "last": (WIDTH, CLASSES), "bias": (CLASSES,)}
 _CAUSAL = np.subtract.outer(np.arange(WINDOW), np.arange(WINDOW))
@@ -37,22 +40,23 @@ class Lexicon:
     The last two numbers stand for any rarer word and for the end of a text.
     """
 
-    def __init__(self, words: list[bytes], counts: list[int], first: list[int], rare: int, texts: int):
+    def __init__(self, words: list[bytes], counts: list[int], first: list[int], group: list[int], rare: int, texts: int):
+        """``words`` come by falling count; ``first`` has their first subwords."""
         self.place = {w: k for k, w in enumerate(words)}
-        n, first = np.array(counts, float), np.array(first, np.int64)
+        n, first, group = np.array(counts, float), np.array(first, np.int64), np.array(group, np.int64)
         weight = np.bincount(first, n) if len(first) else np.zeros(1)
-        order = np.argsort(-weight, kind="stable")
-        inputs, classes = np.full(len(weight), START - 1), np.zeros(len(weight), np.int64)
-        inputs[order[:START - 1]] = np.arange(min(START - 1, len(order)))
-        classes[order[:OWN]] = np.arange(min(OWN, len(order)))
-        rest, shared = order[OWN:], CLASSES - OWN - 2
-        passed = np.cumsum(weight[rest])
-        if len(rest):
-            classes[rest] = OWN + np.minimum((passed - weight[rest]) / max(passed[-1], 1) * shared, shared - 1).astype(int)
+        order, shared = np.argsort(-weight, kind="stable"), START - GROUPS - 1
+        inputs, classes = np.full(len(weight), shared), np.arange(len(n))
+        inputs[order[:shared]] = np.arange(min(shared, len(order)))
+        for g in range(GROUPS):
+            own = OWN + np.flatnonzero(group[OWN:] == g)
+            passed = np.cumsum(n[own])
+            classes[own] = OWN + g * BANDS + ((passed - n[own]) * BANDS // passed[-1:]).astype(int)
+        self.group = np.r_[group, -1, -1]
         self.inputs = np.r_[inputs[first], RARE, END].astype(np.int64)
-        self.classes = np.r_[classes[first], CLASSES - 2, CLASSES - 1].astype(np.int64)
+        self.classes = np.r_[classes, CLASSES - 2, CLASSES - 1].astype(np.int64)
         total = np.bincount(self.classes, np.r_[n, rare, texts], CLASSES)
-        self.within = np.log(np.r_[n / total[classes[first]], 1, 1])
+        self.within = np.log(np.r_[n / total[classes], 1, 1])
         self.counts = np.log10(np.r_[n, 0, texts] + 1)
         self.counts[-2] = 0
         self.start_bias = np.log((total + 1) / (total + 1).sum()).astype(np.float32)
@@ -63,10 +67,21 @@ class Lexicon:
         return [*(get(w, rare) for w in words), rare + 1]
 
 
+def group_marks(groups: np.ndarray, first: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """The input that tells the most frequent group among the last words before each ``start``; texts begin at ``first``."""
+    most, mark = np.full(len(start), -1), np.zeros(len(start), np.int64)
+    for g in range(GROUPS):
+        passed = np.r_[0, np.cumsum(groups == g)]
+        n = passed[start] - passed[np.maximum(first, start - BEFORE)]
+        mark[n > most] = g
+        most = np.maximum(most, n)
+    return START - 1 - mark
+
+
 class Speller:
     """The log-probability of a word's subword ids, each given the one before, and of stopping after the last."""
 
-    before, after = 256, 1024
+    before, after = 512, 2048
 
     def __init__(self, counts: np.ndarray):
         """``counts``: how many distinct words have each id; the last place counts all words, for their stops."""
@@ -85,7 +100,7 @@ class Speller:
 
     def fit(self, pairs: np.ndarray) -> None:
         single = pairs.sum(axis=0) + 0.5
-        mixed = pairs + 5 * single / single.sum()
+        mixed = pairs + (1 + (pairs > 0).sum(axis=1, keepdims=True)) * single / single.sum()  # the more kinds follow, the likelier another
         self.pairs = np.log(mixed / mixed.sum(axis=1, keepdims=True))
 
     def spell(self, ids: np.ndarray) -> float:
@@ -136,6 +151,7 @@ def log_chances(tables: dict, lexicon: Lexicon, tokens: np.ndarray, lengths: np.
     ends = np.cumsum(lengths)
     inputs, classes = np.r_[START, lexicon.inputs[tokens[:-1]]], lexicon.classes[tokens]
     inputs[ends[:-1]] = START
+    marks = np.where(skip > 0, group_marks(lexicon.group[tokens], (ends - lengths)[text], start), START)
     out = np.add.reduceat(lexicon.within[tokens], ends - lengths)
     places = np.arange(WINDOW)
     for k in range(0, len(text), batch):
@@ -143,6 +159,7 @@ def log_chances(tables: dict, lexicon: Lexicon, tokens: np.ndarray, lengths: np.
         scored = (places >= skip[k:k + batch, None]) & (at < ends[text[k:k + batch], None])
         at = np.minimum(at, len(tokens) - 1)
         own = inputs[at]
+        own[:, 0] = marks[k:k + batch]
         mixed = attend(tables, own)[1]
         logits = mixed.reshape(-1, WIDTH) @ tables["out"] + tables["last"][own.ravel()]
         picked = logits[np.arange(len(logits)), classes[at].ravel()]
@@ -213,16 +230,18 @@ def train(texts: DataFrame, lexicon: Lexicon, rate: float = 0.01, every: int = 1
 
         def step(rows):
             known = np.maximum(rows, 0)
-            trainer.step(np.where(rows[:, :-1] == -2, START, lexicon.inputs[known[:, :-1]]), lexicon.classes[known[:, 1:]], rows[:, 1:] >= 0)
+            inputs = np.c_[rows[:, 0], lexicon.inputs[known[:, 1:-1]]]  # a row starts with the mark of what came before
+            trainer.step(inputs, lexicon.classes[known[:, 1:]], rows[:, 1:] >= 0)
 
         for part in batches:
             for data in part.column(0).to_pylist():
                 words = data.lower().split()
                 stride = WINDOW * every
                 for k in range(len(words) % stride // WINDOW * WINDOW if len(words) > stride else 0, len(words) + 1, stride):
-                    line = ([-2] if k == 0 else []) + lexicon.read(words[max(0, k - 1):k + WINDOW])
-                    line = line[:-1] if k + WINDOW < len(words) else line
-                    held.append((line + [-1] * WINDOW)[:WINDOW + 1])
+                    before = lexicon.group[lexicon.read(words[max(0, k - BEFORE):k])[:-1]]
+                    mark = int(group_marks(before, np.zeros(1, int), np.array([len(before)]))[0]) if k else START
+                    line = lexicon.read(words[k:k + WINDOW])
+                    held.append(([mark, *line] + [-1] * WINDOW)[:WINDOW + 1])
                     if len(held) == batch:
                         rows, held = np.array(held), []
                         step(rows)
@@ -242,27 +261,34 @@ def train(texts: DataFrame, lexicon: Lexicon, rate: float = 0.01, every: int = 1
 
 
 def count_words(texts: DataFrame) -> DataFrame:
-    """``word, n``: all words of ``data`` and how often they occur in rows that are not ``held_out``.
+    """``word, n, group``: all words of ``data``, how often they occur in rows that are not ``held_out``, and the group with most of them.
 
     The empty word stands for the end of each text.
     """
+    each = [f"n{g}" for g in range(GROUPS)]
+
     def run(batches):
-        def rows(known, counts):
-            for w in known:
-                counts.setdefault(w, 0)
-            return pa.RecordBatch.from_arrays([pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())], ["word", "n"])
+        def rows():
+            known = list(other.union(*counts))
+            return pa.RecordBatch.from_arrays([pa.array(known, pa.binary()), *(pa.array([c[w] for w in known], pa.int64()) for c in counts)], ["word", *each])
 
-        counts, other = Counter(), set()
+        counts, other = [Counter() for _ in each], set()
         for batch in batches:
-            for data, held in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                (other if held else counts).update(data.lower().split())
-                counts[b""] += not held
-            if len(counts) + len(other) > 500_000:
-                yield rows(other, counts)
-                counts, other = Counter(), set()
-        yield rows(other, counts)
+            for data, held, group in zip(*(c.to_pylist() for c in batch.columns)):
+                found = data.lower().split()
+                if held:
+                    other.update(found)
+                else:
+                    counts[group].update(found)
+                    counts[group][b""] += 1
+            if sum(map(len, counts)) + len(other) > 500_000:
+                yield rows()
+                counts, other = [Counter() for _ in each], set()
+        yield rows()
 
-    return texts.select("data", "held_out").mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    found = texts.select("data", "held_out", "group").mapInArrow(run, "word binary, " + ", ".join(f"{n} long" for n in each))
+    found = found.groupBy("word").agg(*(F.sum(n).alias(n) for n in each))
+    return found.select("word", sum(map(F.col, each)).alias("n"), (F.array_position(F.array(*each), F.greatest(*each)) - 1).cast("int").alias("group"))
 
 
 def with_ids(words: DataFrame, tokenizer: str) -> DataFrame:
@@ -274,9 +300,9 @@ def with_ids(words: DataFrame, tokenizer: str) -> DataFrame:
             for word in batch.column(0).to_pylist():
                 found.append(ids.__missing__(word.decode("utf-8", "replace")) if word else b"")
                 ids.clear()
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.binary())], ["word", "n", "ids"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.binary())], [*batch.schema.names, "ids"])
 
-    return words.mapInArrow(run, "word binary, n long, ids binary")
+    return words.mapInArrow(run, "word binary, n long, group int, ids binary")
 
 
 def fit_speller(words: DataFrame, ids: int) -> Speller:
@@ -306,16 +332,24 @@ def fit_speller(words: DataFrame, ids: int) -> Speller:
 
 
 def score_texts(docs: DataFrame, tokenizer: str, id_column: str = "doc_id", text_column: str = "text", held_out_column: str = "held_out",
-                common: int = 100_000, ids: int = 49_408) -> DataFrame:
+                group_column: str | None = None, common: int = 100_000, ids: int = 49_408) -> DataFrame:
     """One row per document: how probable its text is, to the attention model and to word frequencies.
 
     Columns: ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score``, scores
     as base-10 logarithms. Everything is learned from rows that are not held out. A
     null text is an empty one, which still has its end. Repeated rows stay. The
     ``common`` most frequent words travel to the tasks; all others are joined.
+    ``group_column`` may name what tells apart the words of training texts, such as
+    their language; its most frequent values get a group each, all others share one.
+    It is never read from a held-out text, nor for the score of any text.
     """
+    group = F.lit(GROUPS - 1)
+    if group_column:
+        kinds = docs.filter(~F.coalesce(F.col(held_out_column), F.lit(False))).groupBy(F.col(group_column).alias("kind")).count().dropna()
+        for k, r in enumerate(kinds.orderBy(F.desc("count"), "kind").limit(GROUPS - 1).collect()):
+            group = F.when(F.col(group_column) == r["kind"], k).otherwise(group)
     own = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("doc_id"), F.coalesce(F.col(held_out_column), F.lit(False)).alias("held_out"),
-                      F.coalesce(F.col(text_column), F.lit("")).cast("binary").alias("data"))
+                      F.coalesce(F.col(text_column), F.lit("")).cast("binary").alias("data"), group.alias("group"))
     words = stage_table(with_ids(count_words(own), tokenizer), "word-counts")
     seen = words.filter("n > 0")
     total, distinct = seen.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
@@ -323,7 +357,7 @@ def score_texts(docs: DataFrame, tokenizer: str, id_column: str = "doc_id", text
     top = seen.filter("n > 1 and word != X''").orderBy(F.desc("n"), "word").limit(common).toPandas()
     others = total - texts - int(top["n"].sum())
     new = min(1.0, max(seen.filter("n = 1").count(), 1) / max(others, 1))  # how many of the other words to expect for the first time
-    lexicon = Lexicon(list(map(bytes, top["word"])), top["n"].tolist(), [int.from_bytes(x[:4], "little") for x in top["ids"]], others, texts)
+    lexicon = Lexicon(list(map(bytes, top["word"])), top["n"].tolist(), [int.from_bytes(x[:4], "little") for x in top["ids"]], top["group"].tolist(), others, texts)
     speller = fit_speller(words, ids)
     tables = scoring_tables(train(own.filter(~F.col("held_out")), lexicon))
     sent = docs.sparkSession.sparkContext.broadcast((lexicon, tables))

@@ -86,5 +86,5 @@ def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> Da
 
 def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log-probability of each document under an attention model and under word frequencies, learned from six folds in seven."""
-    docs = read_table(spark, tables_dir, "documents", ["doc_id", "text"])
-    return attention.score_texts(docs.withColumn("held_out", _fold(7) == 2), tokenizer_file())
+    docs = read_table(spark, tables_dir, "documents", ["doc_id", "text", "lang"])
+    return attention.score_texts(docs.withColumn("held_out", _fold(7) == 2), tokenizer_file(), group_column="lang")

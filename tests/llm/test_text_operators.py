@@ -187,6 +187,16 @@ def test_scores_are_probabilities(docs, rows):
     assert all(r["score"] < 0 and r["base_score"] < 0 and r["n_known"] <= r["n_tokens"] for r in got)
 
 
+def test_attention_model_beats_word_frequencies(spark):
+    """Held-out texts of two made-up languages: the words before tell which words can follow."""
+    from pyspark.sql import functions as F
+    rng = random.Random(3)
+    made = [(i, " ".join(f"{'ab'[i % 2]}{rng.choice('cdefgh')}{rng.choice('klmnop')}" for _ in range(80)), "ab"[i % 2]) for i in range(600)]
+    docs = spark.createDataFrame(made, "doc_id long, text string, lang string").withColumn("held_out", F.col("doc_id") % 7 < 2)
+    score, base = attention.score_texts(docs, tokenizer_file(), group_column="lang").filter("held_out").agg(F.sum("score"), F.sum("base_score")).first()
+    assert score > 0.9 * base
+
+
 def test_windows_score_each_token_once():
     import numpy as np
     lengths = np.array([1, 4, 5, 32, 33, 200])
