@@ -78,6 +78,16 @@ def group_marks(groups: np.ndarray, first: np.ndarray, start: np.ndarray) -> np.
     return START - 1 - mark
 
 
+def spelling_steps(words: list[bytes], stop: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ids of many words end to end, each word closed by ``stop``; the id before each, ``stop + 1`` at a beginning; and where words begin."""
+    ends = np.cumsum([len(w) // 4 + 1 for w in words], dtype=np.int64)
+    ids = np.frombuffer(b"".join(w + stop.to_bytes(4, "little") for w in words), "<u4").astype(np.int64)
+    first = np.r_[0, ends][:len(words)]
+    before = np.r_[0, ids][:len(ids)]
+    before[first] = stop + 1
+    return ids, before, first
+
+
 class Speller:
     """The log-probability of a word's subword ids, each given the one before, and of stopping after the last."""
 
@@ -94,18 +104,18 @@ class Speller:
         self.within = np.where(self.column < self.after - 1, 0, np.log(weight / weight[self.column == self.after - 1].sum()))
         self.pairs = np.zeros((self.before, self.after))
 
-    def steps(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        stop = len(self.column) - 1
-        return self.row[np.r_[stop + 1, ids]], np.r_[ids, stop]
+    def steps(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        ids, before, first = spelling_steps(words, len(self.column) - 1)
+        return self.row[before], self.column[ids], ids, first
 
     def fit(self, pairs: np.ndarray) -> None:
         single = pairs.sum(axis=0) + 0.5
         mixed = pairs + (1 + (pairs > 0).sum(axis=1, keepdims=True)) * single / single.sum()  # the more kinds follow, the likelier another
         self.pairs = np.log(mixed / mixed.sum(axis=1, keepdims=True))
 
-    def spell(self, ids: np.ndarray) -> float:
-        rows, columns = self.steps(ids)
-        return float((self.pairs[rows, self.column[columns]] + self.within[columns]).sum())
+    def spell(self, words: list[bytes]) -> np.ndarray:
+        rows, columns, ids, first = self.steps(words)
+        return np.add.reduceat(self.pairs[rows, columns] + self.within[ids], first) if words else np.zeros(0)
 
 
 def windows(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -311,8 +321,7 @@ def fit_speller(words: DataFrame, ids: int) -> Speller:
         def run(batches):
             out = np.zeros(size, np.int64)
             for batch in batches:
-                for own in batch.column(0).to_pylist():
-                    np.add.at(out, count(np.frombuffer(own, "<u4").astype(np.int64)), 1)
+                np.add.at(out, count(batch.column(0).to_pylist()), 1)
             found = np.flatnonzero(out)
             yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(out[found])], ["at", "n"])
 
@@ -321,11 +330,11 @@ def fit_speller(words: DataFrame, ids: int) -> Speller:
         out[found["at"].to_numpy(np.int64)] = found["n"]
         return out
 
-    speller = Speller(totals(lambda own: np.r_[own, ids], ids + 1))
+    speller = Speller(totals(lambda own: spelling_steps(own, ids)[0], ids + 1))
 
     def pairs(own):
-        rows, columns = speller.steps(own)
-        return rows * speller.after + speller.column[columns]
+        rows, columns, *_ = speller.steps(own)
+        return rows * speller.after + columns
 
     speller.fit(totals(pairs, speller.before * speller.after).reshape(speller.before, speller.after))
     return speller
@@ -381,9 +390,10 @@ def score_texts(docs: DataFrame, tokenizer: str, id_column: str = "doc_id", text
     scored = stage_table(map_rows(own, f"row long, doc_id {kind}, held_out boolean, n_tokens long, n_rare long, base double, rare array<binary>, chance double", rows), "scored-texts")
 
     def spelled(batch):
-        for word, n, own in zip(batch["word"], batch["n"], batch["ids"]):
-            spelling = speller.spell(np.frombuffer(own, "<u4").astype(np.int64)) + np.log(new)
-            yield word, n, float(np.logaddexp(spelling, np.log((1 - new) * n / others)) if n and new < 1 else spelling)
+        n = np.array(batch["n"], float)
+        with np.errstate(divide="ignore"):  # words without a count are only spelled
+            known = np.log((1 - new) * n / max(others, 1))
+        yield from zip(batch["word"], batch["n"], np.logaddexp(speller.spell(batch["ids"]) + np.log(new), known).tolist())
 
     rare = (scored.select("row", F.explode("rare").alias("word")).join(map_rows(words, "word binary, n long, spelled double", spelled), "word")
             .groupBy("row").agg(F.sum((F.col("n") > 0).cast("long")).alias("known"), F.sum(F.log10(F.col("n") + 1)).alias("more"), F.sum("spelled").alias("spelled")))
