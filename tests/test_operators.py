@@ -12,7 +12,8 @@ from foldline.operators.prefix import exact_threshold_from_top, ordered_prefix
 from foldline.operators.recommend import basket_neighbors, user_cf
 from foldline.operators.splits import balanced_group_folds, stratified_kfold
 from foldline.operators.tables import dedupe, join_asof
-from foldline.operators.vectors import cosine_neighbors
+from foldline.operators.vectors import best_products, cosine_neighbors
+from foldline.plans.learning import question_rates, user_fold
 
 
 def test_voronoi_area_of_a_grid(spark):
@@ -133,3 +134,28 @@ def test_blocked_cosine_neighbors_match_brute_force(spark):
         sims = sorted((-round(sum(x * y for x, y in zip(a, b)), 12), j) for j, b in enumerate(unit) if j != i)
         want += [(i, j, round(-s, 9)) for s, j in sims[:4]]
     assert got == sorted(want)
+
+
+def test_best_products_match_brute_force_with_ties(spark):
+    rnd = random.Random(8)
+    vec = lambda: [float(rnd.randint(-2, 2)) for _ in range(3)]
+    users, items = {f"u{i}": vec() for i in range(30)}, {f"a{i:02}": vec() for i in range(40)}
+    got = best_products(spark.createDataFrame(list(users.items()), "u string, features array<double>"),
+                        spark.createDataFrame(list(items.items()), "a string, features array<double>"), "u", "a", 5, block_rows=7)
+    found = {(r["u"], r["rank"]): (r["a"], r["score"]) for r in got.collect()}
+    dot = lambda x, y: sum(p * q for p, q in zip(x, y))
+    want = {(u, i + 1): (a, -s) for u, x in users.items()
+            for i, (s, a) in enumerate(sorted((-dot(x, y), a) for a, y in items.items())[:5])}
+    assert found == want
+
+
+def test_question_rates_never_see_the_users_own_answers(spark):
+    rows = [(u, q, (u + q) % 2) for u in range(40) for q in range(3)]
+    rate = lambda rs, u: {r["content_id"]: r["content_rate"] for r in (
+        (df := spark.createDataFrame(rs, "user_id long, content_id int, answered_correctly int"))
+        .filter(f"user_id = {u}").withColumn("user_fold", user_fold())
+        .join(question_rates(df), ["content_id", "user_fold"], "left").collect())}
+    flipped = [(u, q, 1 - a if u == 7 else a) for u, q, a in rows]
+    before = rate(rows, 7)
+    assert before == rate(flipped, 7) and all(v is not None for v in before.values())
+    assert rate(rows, 8) != rate(flipped, 8) or rate(rows, 9) != rate(flipped, 9)
