@@ -151,10 +151,12 @@ def test_best_products_match_brute_force_with_ties(spark):
 
 def test_question_rates_never_see_the_users_own_answers(spark):
     rows = [(u, q, (u + q) % 2) for u in range(40) for q in range(3)]
-    rate = lambda rs, u: {r["content_id"]: r["content_rate"] for r in (
-        (df := spark.createDataFrame(rs, "user_id long, content_id int, answered_correctly int"))
-        .filter(f"user_id = {u}").withColumn("user_fold", user_fold())
-        .join(question_rates(df), ["content_id", "user_fold"], "left").collect())}
+
+    def rate(answers, u):
+        df = spark.createDataFrame(answers, "user_id long, content_id int, answered_correctly int")
+        mine = df.filter(f"user_id = {u}").withColumn("user_fold", user_fold())
+        return {r["content_id"]: r["content_rate"] for r in mine.join(question_rates(df), ["content_id", "user_fold"], "left").collect()}
+
     flipped = [(u, q, 1 - a if u == 7 else a) for u, q, a in rows]
     before = rate(rows, 7)
     assert before == rate(flipped, 7) and all(v is not None for v in before.values())
