@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from foldline.sources.sinks import stage_table
+
 
 def range_bounds(df: DataFrame, col: str, n_ranges: int) -> list:
     """Approximate quantiles of ``col`` used as range boundaries (a short list)."""
@@ -44,6 +46,25 @@ def ordered_prefix(df: DataFrame, order: str, measures: Sequence[str], ascending
     return d.drop("_ok", "_rg", *[f"_in_{m}" for m in measures], *[f"_o_{m}" for m in measures])
 
 
+def range_prefix(df: DataFrame, order: str, measures: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Add ``{m}_cum``: the sum of ``m`` over rows of the same ``by`` up to and including this one.
+
+    ``order`` may have any orderable type and must be unique within ``by``. Spark
+    sorts the rows into ranges of both, so one large group is spread over many
+    tasks; the ranges are written once, and their totals give each range's offset.
+    """
+    cut = stage_table(df.repartitionByRange(*by, order).withColumn("_range", F.spark_partition_id()), "ranges")
+    inside = Window.partitionBy("_range", *by).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy(*[f"_by_{c}" for c in by]).orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)
+    totals = cut.groupBy(F.col("_range").alias("_at"), *[F.col(c).alias(f"_by_{c}") for c in by]).agg(*[F.sum(m).alias(f"_t_{m}") for m in measures])
+    offsets = totals.select("_at", *[f"_by_{c}" for c in by], *[F.coalesce(F.sum(f"_t_{m}").over(before), F.lit(0)).alias(f"_o_{m}") for m in measures])
+    same = F.col("_range") == F.col("_at")
+    for c in by:
+        same = same & F.col(c).eqNullSafe(F.col(f"_by_{c}"))
+    out = cut.withColumns({f"_i_{m}": F.coalesce(F.sum(m).over(inside), F.lit(0)) for m in measures}).join(offsets, same)
+    return out.select(*df.columns, *[(F.col(f"_i_{m}") + F.col(f"_o_{m}")).alias(f"{m}_cum") for m in measures])
+
+
 def exact_threshold_from_top(df: DataFrame, col: str, k: int, rounds: int = 8, n_bins: int = 4096):
     """The k-th largest value of an integer column, found by repeated histograms.
 

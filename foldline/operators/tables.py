@@ -231,10 +231,10 @@ def save_features(df: DataFrame, path: str, key: str) -> None:
     df.repartition(key).write.mode("overwrite").parquet(path)
 
 
-def append_run(df: DataFrame, ledger: str, run_id: str, key: str, score: str) -> None:
-    """Keep every run's predictions side by side: append one partition per run."""
-    (df.select(key, F.col(score).alias("score"), F.lit(run_id).alias("run_id"))
-       .write.mode("append").partitionBy("run_id").parquet(ledger))
+def record_run(df: DataFrame, ledger: str, run_id: str, key: str, score: str) -> None:
+    """Keep every run's scores side by side, one partition each; loading a run again replaces its rows only."""
+    (df.select(key, F.col(score).cast("double").alias("score"), F.lit(run_id).alias("run_id"))
+       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(ledger))
 
 
 def read_json_documents(spark, folder: str, schema: str) -> DataFrame:

@@ -43,7 +43,7 @@ def cast_by_suffix(df: DataFrame, keys: dict[str, str]) -> DataFrame:
         elif c[-1] == "M":
             out.append(x.cast("string").alias(c))
         elif c[-1] == "D":
-            s = F.trim(x.cast("string"))
+            s = x.cast("string")
             out.append(F.when(s.rlike(r"^\d{4}-\d{2}-\d{2}$"),
                               F.try_to_timestamp(s, F.lit("yyyy-MM-dd")).cast("date")).alias(c))
         elif c[-1] == "L":
@@ -79,8 +79,8 @@ BUREAU_TYPED_LOAD_SQL = """
 select case_id::bigint case_id, num_group1::int num_group1, num_group2::int num_group2,
   try_cast(amount_1115A as double) amount_1115A, try_cast(credlmt_230A as double) credlmt_230A,
   try_cast(dpdmax_139P as double) dpdmax_139P, contractst_964M, purposeofcred_426M,
-  case when regexp_full_match(trim(dateofcredstart_739D), '\\d{4}-\\d{2}-\\d{2}') then try_cast(trim(dateofcredstart_739D) as date) end dateofcredstart_739D,
-  case when regexp_full_match(trim(refreshdate_3813885D), '\\d{4}-\\d{2}-\\d{2}') then try_cast(trim(refreshdate_3813885D) as date) end refreshdate_3813885D,
+  case when regexp_full_match(dateofcredstart_739D, '\\d{4}-\\d{2}-\\d{2}') then try_cast(dateofcredstart_739D as date) end dateofcredstart_739D,
+  case when regexp_full_match(refreshdate_3813885D, '\\d{4}-\\d{2}-\\d{2}') then try_cast(refreshdate_3813885D as date) end refreshdate_3813885D,
   case lower(trim(isbidproduct_390L)) when 'true' then 1 when 'false' then 0 end isbidproduct_390L,
   numberofinstls_229L::double numberofinstls_229L, description_351M::varchar description_351M
 from (select distinct * from bureau_records) b
@@ -118,7 +118,7 @@ with b as (select distinct * from bureau_records),
 g as (select case_id, count(*) n_records, count(distinct num_group1) n_contracts, sum(amount_1115A) amount_sum,
         avg(amount_1115A) amount_mean, max(amount_1115A) amount_max, avg(credlmt_230A) credlmt_mean,
         max(dpdmax_139P) dpd_max,
-        min(case when regexp_full_match(trim(dateofcredstart_739D), '\\d{4}-\\d{2}-\\d{2}') then try_cast(trim(dateofcredstart_739D) as date) end) f,
+        min(case when regexp_full_match(dateofcredstart_739D, '\\d{4}-\\d{2}-\\d{2}') then try_cast(dateofcredstart_739D as date) end) f,
         avg(case lower(trim(isbidproduct_390L)) when 'true' then 1.0 when 'false' then 0.0 end) bid_share
       from b group by 1)
 select c.case_id, c.WEEK_NUM, c.target, coalesce(n_records, 0) n_records, coalesce(n_contracts, 0) n_contracts,
@@ -344,11 +344,15 @@ select target, n_class, (select sum(n_class) from c) / ((select count(*) from c)
 
 
 # ---------------------------------------------------------------------------
+def past_due_scores(spark: SparkSession, d: str) -> DataFrame:
+    """Loan cases with ``score``: the most days past due of any child row, 0 without one."""
+    b = typed_bureau(spark, d).groupBy("case_id").agg(F.max("dpdmax_139P").alias("_s"))
+    return T.loan_cases(spark, d).join(b, "case_id", "left").withColumn("score", F.coalesce("_s", F.lit(0.0))).drop("_s")
+
+
 def gini_stability_by_week(spark: SparkSession, d: str) -> DataFrame:
     """Weekly Gini stability of the 'worst days past due' ranking."""
-    b = typed_bureau(spark, d).groupBy("case_id").agg(F.max("dpdmax_139P").alias("_s"))
-    c = T.loan_cases(spark, d).join(b, "case_id", "left").withColumn("score", F.coalesce("_s", F.lit(0.0)))
-    return gini_stability(c, "target", "score", "WEEK_NUM")
+    return gini_stability(past_due_scores(spark, d), "target", "score", "WEEK_NUM")
 
 
 GINI_STABILITY_BY_WEEK_SQL = """

@@ -10,7 +10,8 @@ import duckdb
 import pandas as pd
 
 TABLES = ["questions", "lectures", "answers", "browse_events", "session_truth", "articles", "shoppers",
-          "purchases", "loan_cases", "bureau_records", "game_events", "embeddings"]
+          "purchases", "loan_cases", "bureau_records", "game_events", "embeddings", "plays", "play_positions",
+          "yardage_forecasts"]
 
 
 def data_dir(scale: str) -> str:
