@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from foldline.session import use_utc, work_path
+from foldline.sources import tables as T
 from foldline.streaming.answers import run_first_seen, run_user_state
 from foldline.streaming.events import run_game_sessions, run_item_day_counts
+from foldline.streaming.revealed import run_revealed_success, start_from
 
 
 def _paths(spark, name):
@@ -26,6 +29,15 @@ def stream_first_seen_pairs(spark: SparkSession, d: str) -> DataFrame:
     return run_first_seen(spark, d, sink, ckpt, glob="answers.parquet")
 
 
+def stream_revealed_part_success(spark: SparkSession, d: str) -> DataFrame:
+    """Success per user and part from outcomes revealed so far; half of the log is history, the stream brings the rest."""
+    path = work_path(spark, "revealed_part_success", fresh=True)
+    log, questions = T.read_table(spark, d, "answers"), T.questions(spark, d)
+    half = log.agg(F.percentile_approx("row_id", 0.5)).first()[0]
+    start_from(log.filter(F.col("row_id") <= F.lit(half)), questions, path)
+    return run_revealed_success(spark, d, questions, path, glob="answers.parquet")
+
+
 def browse_stream_item_counts(spark: SparkSession, d: str) -> DataFrame:
     """Per item and day action counts kept current as browse events stream in."""
     use_utc(spark)
@@ -75,3 +87,11 @@ select game_session, any_value(installation_id) installation_id, arg_min(title,
   count(*) filter (where att and correct) n_correct
 from ga group by 1
 """
+
+STREAM_REVEALED_PART_SUCCESS_SQL = """
+with a as (select * from answers qualify row_number() over (partition by row_id) = 1),
+m as (select *, timestamp < max(timestamp) over (partition by user_id) known from a)
+select user_id, q.part::int part, count(*) n_seen, count(*) filter (known) n_revealed,
+  count(*) filter (known and answered_correctly = 1) n_correct
+from m join questions q on q.question_id = m.content_id where content_type_id = 0 group by 1, 2
+"""

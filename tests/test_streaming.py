@@ -7,6 +7,7 @@ import pandas as pd
 
 from foldline.streaming.answers import run_first_seen, run_user_state
 from foldline.streaming.events import run_item_day_counts
+from foldline.streaming.revealed import run_revealed_success, start_from
 
 
 def _answers():
@@ -89,3 +90,25 @@ def test_item_day_counts_count_repeats_once(spark):
     got = {(r["aid"], str(r["day"])): (r["n_clicks"], r["n_carts"], r["n_orders"], r["n_sessions"])
            for r in run_item_day_counts(spark, src, f"{work}/sink", f"{work}/ckpt").collect()}
     assert got == {(5, "1970-01-01"): (3, 1, 0, 3), (6, "1970-01-02"): (0, 0, 1, 1)}
+
+
+def test_revealed_success_is_the_same_for_any_snapshot_and_restart(spark):
+    df = _answers()
+    part = {11: 1, 12: 1, 13: 2, 14: 2, 15: 2, 16: 1, 17: 3, 18: 3}
+    questions = spark.createDataFrame(list(part.items()), "question_id int, part int")
+    rows = df.drop_duplicates("row_id")
+    last = rows.groupby("user_id").timestamp.max()
+    want = {}
+    for r in rows[rows.content_type_id == 0].itertuples():
+        seen, revealed, right = want.get((r.user_id, part[r.content_id]), (0, 0, 0))
+        known = int(r.timestamp < last[r.user_id])
+        want[r.user_id, part[r.content_id]] = (seen + 1, revealed + known, right + known * r.answered_correctly)
+    for cut, stop in ((0, 4), (3, 9), (10, 12)):
+        old, src, work = (tempfile.mkdtemp(prefix="stream-") for _ in range(3))
+        _write(df.iloc[:cut], old, "history.parquet")
+        start_from(spark.read.parquet(old), questions, work)
+        _write(df.iloc[:stop], src, "a.parquet")  # repeats what the snapshot holds
+        run_revealed_success(spark, src, questions, work)
+        _write(df.iloc[stop:], src, "b.parquet")
+        got = run_revealed_success(spark, src, questions, work).collect()
+        assert {(r["user_id"], r["part"]): (r["n_seen"], r["n_revealed"], r["n_correct"]) for r in got} == want
