@@ -46,19 +46,67 @@ def patience_match(a: list[int], b: list[int]) -> list[tuple[int, int]]:
     return done
 
 
+def run_lengths(a: list[int], b: list[int]) -> list[int]:
+    """For each place in ``a``, the length of the longest run of lines ending there that ``b`` has anywhere.
+
+    A suffix automaton of ``b`` reads ``a``, so the time grows with the lines and not with their repeats.
+    """
+    after, link, size, last = [{}], [-1], [0], 0
+    for x in b:
+        p, last = last, len(size)
+        after.append({})
+        size.append(size[p] + 1)
+        link.append(0)
+        while p >= 0 and x not in after[p]:
+            after[p][x] = last
+            p = link[p]
+        if p >= 0:
+            q = after[p][x]
+            if size[q] > size[p] + 1:
+                long, q = q, len(size)
+                after.append(after[long].copy())
+                size.append(size[p] + 1)
+                link.append(link[long])
+                link[long] = q
+                while p >= 0 and after[p].get(x) == long:
+                    after[p][x] = q
+                    p = link[p]
+            link[last] = q
+    out, at, n = [], 0, 0
+    for x in a:
+        while at and x not in after[at]:
+            at = link[at]
+            n = size[at]
+        if x in after[at]:
+            at, n = after[at][x], n + 1
+        out.append(n)
+    return out
+
+
 def shared_lines(a: list[int], b: list[int], telling: set[int]) -> list[int]:
-    """Places in ``a`` inside aligned blocks that hold a telling line."""
-    out: list[int] = []
+    """Places in ``a`` inside runs of lines that ``b`` has too and that hold a telling line.
+
+    Alignment finds the runs that keep their order. Telling lines that it leaves, as they
+    are repeated or moved, go with the longest runs around them that ``b`` has anywhere.
+    """
+    out: set[int] = set()
     block: list[int] = []
     last = (-2, -2)
     for pair in [*sorted(patience_match(a, b)), (len(a) + 1, -9)]:
         if pair != (last[0] + 1, last[1] + 1):
             if any(a[k] in telling for k in block):
-                out += block
+                out.update(block)
             block = []
         block.append(pair[0])
         last = pair
-    return out
+    if left := [k for k, x in enumerate(a) if x in telling and k not in out]:
+        before, after = run_lengths(a, b), run_lengths(a[::-1], b[::-1])[::-1]
+        done = 0
+        for k in left:
+            end = k + after[k]
+            out.update(range(max(done, k - before[k] + 1), end))
+            done = max(done, end)
+    return sorted(out)
 
 
 def drop_repeated_lines(docs: DataFrame, min_words: int = 5, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -67,7 +115,8 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 5, id_column: str = "d
     Documents are ordered by id, nulls last. Lines of ``min_words`` words or more that occur in
     several documents make candidates: each later document is aligned with the first
     one that has the line, however frequent the line is, so pairs grow with lines and
-    not with the square of a group. Aligned blocks with such a line are deleted.
+    not with the square of a group. Every run of lines with such a line that both have is
+    deleted from the later one, also where it is repeated or stands in another order.
     Copies of a whole text are emptied but for the first; rows equal in both id and
     text count as one document. A null text stays null. Columns named like the new
     ones are replaced.

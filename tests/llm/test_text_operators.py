@@ -180,6 +180,21 @@ def test_lines_of_earlier_documents_go(spark):
                    4: ("one line here", 1, 0), 5: (None, 0, 0), None: ("", 2, 2)}
 
 
+def test_repeated_and_moved_lines_go():
+    assert lines.shared_lines([1, 7, 1, 8], [1, 5, 1, 6], {1}) == [0, 2]  # twice in both
+    assert lines.shared_lines([1, 2, 7, 1, 2, 3], [9, 1, 2, 3], {1}) == [0, 1, 3, 4, 5]  # twice in the later one
+    assert lines.shared_lines([3, 4, 7, 1, 2], [1, 2, 8, 3, 4], {1, 3}) == [0, 1, 3, 4]  # in another order
+    rng = random.Random(4)
+    for _ in range(300):
+        a, b = ([rng.randrange(6) for _ in range(rng.randrange(1, 14))] for _ in "ab")
+        telling = {0, 1} & set(b)
+        runs = {tuple(b[j:k]) for j in range(len(b)) for k in range(j + 1, len(b) + 1)}
+        shared = {q for j in range(len(a)) for k in range(j + 1, len(a) + 1) if telling & set(a[j:k]) and tuple(a[j:k]) in runs for q in range(j, k)}
+        got = set(lines.shared_lines(a, b, telling))
+        assert {k for k, x in enumerate(a) if x in telling} <= got <= shared
+        assert lines.run_lengths(a, b) == [max((n for n in range(1, k + 2) if tuple(a[k + 1 - n:k + 1]) in runs), default=0) for k in range(len(a))]
+
+
 def test_scores_are_probabilities(docs, rows):
     from pyspark.sql import functions as F
     got = attention.score_texts(docs.withColumn("held_out", F.col("doc_id") % 5 == 0), tokenizer_file()).collect()
