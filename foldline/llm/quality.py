@@ -18,6 +18,12 @@ RULES = {
     "repeated_words": "100 * n_repeat_words / greatest(n_words, 1)",
     "long_words": "10 * word_chars / greatest(n_words, 1)",
 }
+#: Larger values count as this one, both where cutoffs are certified and where they are applied.
+MOST = 1000
+
+
+def rule_value(rule: str) -> Column:
+    return F.least(F.floor(F.expr(rule)), F.lit(MOST))
 
 
 def _repeated_words(found: Column, hashes: Column) -> Column:
@@ -85,9 +91,9 @@ def certified_cutoffs(measured: DataFrame, labels: DataFrame, most_rejected: flo
     """
     good = labels.filter("quality = 1").select("doc_id").distinct()
     values = measured.filter("n_words > 0").join(good, "doc_id", "left_semi").select(
-        "stratum", F.explode(F.create_map(*(x for name, rule in RULES.items() for x in (F.lit(name), F.floor(F.expr(rule)))))).alias("rule", "value"))
+        "stratum", F.explode(F.create_map(*(x for name, rule in RULES.items() for x in (F.lit(name), rule_value(rule))))).alias("rule", "value"))
     counts: dict[tuple, dict[int, int]] = {}
-    for r in values.groupBy("stratum", "rule", F.least("value", F.lit(1000)).alias("value")).count().collect():  # at most 1,001 values for each rule and stratum
+    for r in values.groupBy("stratum", "rule", "value").count().collect():  # at most 1,001 values for each rule and stratum
         counts.setdefault((r["stratum"], r["rule"]), {})[r["value"]] = r["count"]
     strata = sorted({s for s, _ in counts}, key=str)
     return [(s, *(select_cutoffs(counts[s, rule], most_rejected / len(RULES), doubt / len(counts)) for rule in RULES)) for s in strata]
@@ -106,7 +112,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame, most_rejected: float = 0.0
                                                 "cut_stratum string, " + ", ".join(f"cut_{r} long" for r in RULES))
     rejected = F.lit(False)
     for name, rule in RULES.items():
-        rejected = rejected | F.coalesce(F.floor(F.expr(rule)) > F.col(f"cut_{name}"), F.lit(False))
+        rejected = rejected | F.coalesce(rule_value(rule) > F.col(f"cut_{name}"), F.lit(False))
     failed = F.expr("n_words < 20 or 100 * n_repeat_words > 30 * n_words")
     return (measured.join(cutoffs, F.col("stratum").eqNullSafe(F.col("cut_stratum")), "left")
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",

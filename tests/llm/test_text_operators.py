@@ -171,6 +171,12 @@ def test_quality_counts_and_cutoffs(spark, docs, rows):
     assert quality.select_cutoffs({0: 9_000, 50: 10}, 0.01, 0.05) == 0
 
 
+def test_good_documents_with_extreme_values_stay(spark):
+    text = " ".join(f"{k:0120d}" for k in range(30))
+    docs = spark.createDataFrame([(i, text, "th") for i in range(40)], "doc_id long, text string, lang string")
+    assert quality.judge_quality(docs, docs.selectExpr("doc_id", "1 quality"), most_rejected=0.5).filter("kept").count() == 40
+
+
 def test_lines_of_earlier_documents_go(spark):
     shared = "one two three four five\nsix seven eight nine ten eleven"
     docs = spark.createDataFrame([(1, f"first own line of this text\n{shared}"), (2, f"{shared}\nother words that stay right here"), (3, "one line here"),
