@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from foldline.llm.text import map_rows, word_ids
 from foldline.sources.sinks import stage_table
 
-WINDOW, OVERLAP = 32, 4
+WINDOW, OVERLAP = 32, 8
 #: Groups of words that go together, such as languages, and how many words before a window tell its group.
 GROUPS, BEFORE = 8, 64
 #: Input vectors: one for each frequent first subword, one for the rest, one for each group, and three marks.
@@ -118,16 +118,16 @@ class Speller:
         return np.add.reduceat(self.pairs[rows, columns] + self.within[ids], first) if words else np.zeros(0)
 
 
-def windows(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def windows(lengths: np.ndarray, overlap: int = OVERLAP) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Overlapping windows over texts laid end to end: each one's text, start, and first place to score.
 
     Together the places to score cover every token once.
     """
-    step = WINDOW - OVERLAP
-    each = np.maximum(1, -(-(lengths - OVERLAP) // step))
+    step = WINDOW - overlap
+    each = np.maximum(1, -(-(lengths - overlap) // step))
     text = np.repeat(np.arange(len(lengths)), each)
     nth = np.arange(each.sum()) - np.repeat(np.cumsum(each) - each, each)
-    return text, np.repeat(np.cumsum(lengths) - lengths, each) + nth * step, np.where(nth > 0, OVERLAP, 0)
+    return text, np.repeat(np.cumsum(lengths) - lengths, each) + nth * step, np.where(nth > 0, overlap, 0)
 
 
 def new_weights(lexicon: Lexicon, seed: int = 7) -> dict[str, np.ndarray]:
@@ -136,10 +136,15 @@ def new_weights(lexicon: Lexicon, seed: int = 7) -> dict[str, np.ndarray]:
     return weights | {"near": np.zeros(WINDOW, np.float32), "bias": lexicon.start_bias.copy(), "out": weights["out"] * 0, "last": weights["last"] * 0}
 
 
+def _exp(scores: np.ndarray) -> np.ndarray:
+    """Exponentials up to a factor for each row that keeps them finite."""
+    return np.exp(scores - scores.max(axis=-1, keepdims=True))
+
+
 def attend(tables: dict[str, np.ndarray], inputs: np.ndarray) -> tuple[np.ndarray, ...]:
     """Masked attention over a batch of windows: attention shares and what they gather."""
     q, k, v = (tables[x][inputs] for x in ("query", "key", "value"))
-    share = np.exp(np.matmul(q, k.transpose(0, 2, 1)) + tables["near"])
+    share = _exp(np.matmul(q, k.transpose(0, 2, 1)) + tables["near"])
     share /= share.sum(axis=2, keepdims=True)
     return share, np.matmul(share, v), q, k, v
 
@@ -172,6 +177,7 @@ def log_chances(tables: dict, lexicon: Lexicon, tokens: np.ndarray, lengths: np.
         own[:, 0] = marks[k:k + batch]
         mixed = attend(tables, own)[1]
         logits = mixed.reshape(-1, WIDTH) @ tables["out"] + tables["last"][own.ravel()]
+        logits -= logits.max(axis=1, keepdims=True)
         picked = logits[np.arange(len(logits)), classes[at].ravel()]
         value = np.where(scored.ravel(), picked - np.log(np.exp(logits).sum(axis=1)), 0).reshape(at.shape).sum(axis=1, dtype=float)
         np.add.at(out, text[k:k + batch], value)
@@ -185,7 +191,7 @@ def gradients(weights: dict[str, np.ndarray], inputs: np.ndarray, classes: np.nd
     tables = scoring_tables(weights)
     share, mixed, q, k, v = attend(tables, inputs)
     mixed = mixed.reshape(-1, WIDTH)
-    wrong = np.exp(mixed @ weights["out"] + tables["last"][flat])
+    wrong = _exp(mixed @ weights["out"] + tables["last"][flat])
     wrong /= wrong.sum(axis=1, keepdims=True)
     wrong[np.arange(len(flat)), classes.ravel()] -= 1
     wrong *= scored.reshape(-1, 1) / max(1, scored.sum())
@@ -225,18 +231,29 @@ def _shaped(values: np.ndarray) -> dict[str, np.ndarray]:
     return {k: x.reshape(s).astype(np.float32) for (k, s), x in zip(SHAPES.items(), np.split(values, cuts))}
 
 
-def train(texts: DataFrame, lexicon: Lexicon, rate: float = 0.01, every: int = 16, batch: int = 32, least_steps: int = 300) -> dict[str, np.ndarray]:
-    """Local training over all texts, averaged by the steps of each task.
+def training_windows(lexicon: Lexicon, texts: list[bytes]) -> np.ndarray:
+    """Rows that hold every token of the texts once: the mark of what came before a window, then its tokens, -1 past the end."""
+    lines = [np.array(lexicon.read(data.lower().split())) for data in texts]
+    lengths, tokens = np.array(list(map(len, lines))), np.concatenate(lines)
+    text, start, _ = windows(lengths, overlap=0)
+    ends = np.cumsum(lengths)
+    first, at = (ends - lengths)[text], start[:, None] + np.arange(WINDOW)
+    marks = np.where(start > first, group_marks(lexicon.group[tokens], first, start), START)
+    return np.c_[marks, np.where(at < ends[text][:, None], tokens[np.minimum(at, len(tokens) - 1)], -1)]
+
+
+def train(texts: DataFrame, lexicon: Lexicon, rate: float = 0.01, batch: int = 32, least_steps: int = 1000) -> dict[str, np.ndarray]:
+    """Local training over all windows of all texts, averaged by the steps of each task.
 
-    Every text gives one window in ``every``. A task with few windows goes over them
-    again, up to ``least_steps``.
+    Windows of 256 texts at a time are shuffled, so that a batch mixes texts. A task
+    with few windows goes over them again, up to ``least_steps``.
     """
     first = new_weights(lexicon)
     sent = texts.sparkSession.sparkContext.broadcast((lexicon, first))
 
     def run(batches):
         lexicon, first = sent.value
-        trainer, held, seen = Trainer(first, rate), [], []
+        trainer, held, seen, random = Trainer(first, rate), np.zeros((0, WINDOW + 1), int), [], np.random.default_rng(7)
 
         def step(rows):
             known = np.maximum(rows, 0)
@@ -244,21 +261,17 @@ def train(texts: DataFrame, lexicon: Lexicon, rate: float = 0.01, every: int = 1
             trainer.step(inputs, lexicon.classes[known[:, 1:]], rows[:, 1:] >= 0)
 
         for part in batches:
-            for data in part.column(0).to_pylist():
-                words = data.lower().split()
-                stride = WINDOW * every
-                for k in range(len(words) % stride // WINDOW * WINDOW if len(words) > stride else 0, len(words) + 1, stride):
-                    before = lexicon.group[lexicon.read(words[max(0, k - BEFORE):k])[:-1]]
-                    mark = int(group_marks(before, np.zeros(1, int), np.array([len(before)]))[0]) if k else START
-                    line = lexicon.read(words[k:k + WINDOW])
-                    held.append(([mark, *line] + [-1] * WINDOW)[:WINDOW + 1])
-                    if len(held) == batch:
-                        rows, held = np.array(held), []
-                        step(rows)
-                        if len(seen) < least_steps:
-                            seen.append(rows)
-        if held:
-            seen.append(np.array(held))
+            for k in range(0, len(part), 256):
+                held = np.r_[held, random.permutation(training_windows(lexicon, part.column(0)[k:k + 256].to_pylist()))]
+                full = len(held) // batch * batch
+                for rows in held[:full].reshape(-1, batch, WINDOW + 1):
+                    step(rows)
+                    if len(seen) < least_steps:
+                        seen.append(rows.copy())
+                held = held[full:]
+        if len(held):
+            step(held)
+            seen.append(held)
         if seen:
             for k in range(trainer.steps, least_steps):
                 step(seen[k % len(seen)])

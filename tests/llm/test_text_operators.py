@@ -218,6 +218,23 @@ def test_attention_model_beats_word_frequencies(spark):
     assert score > 0.9 * base
 
 
+def test_attention_learns_from_later_words(spark):
+    """Texts made up so that only words after the first 32 follow a rule."""
+    from pyspark.sql import functions as F
+    rng = random.Random(6)
+    made = [(i, " ".join([*(rng.choice("abcdefgh") for _ in range(32)), *["x", "y", "z"] * 32])) for i in range(300)]
+    docs = spark.createDataFrame(made, "doc_id long, text string").withColumn("held_out", F.col("doc_id") % 5 == 0)
+    score, n = attention.score_texts(docs, tokenizer_file()).filter("held_out").agg(F.sum("score"), F.sum("n_tokens")).first()
+    assert score / n > -0.35
+
+
+def test_training_windows_hold_each_token_once():
+    lexicon = attention.Lexicon([b"a", b"b"], [9, 5], [0, 1], [0, 0], 1, 1)
+    texts = [b"", b"a b", b"a " * 31, b"b a " * 16, b"a b c " * 70]
+    rows = attention.training_windows(lexicon, texts)
+    assert [x for x in rows[:, 1:].ravel().tolist() if x >= 0] == [x for t in texts for x in lexicon.read(t.split())]
+
+
 def test_windows_score_each_token_once():
     import numpy as np
     lengths = np.array([1, 4, 5, 32, 33, 200])
