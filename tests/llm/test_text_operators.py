@@ -186,6 +186,16 @@ def test_lines_of_earlier_documents_go(spark):
                    4: ("one line here", 1, 0), 5: (None, 0, 0), None: ("", 2, 2)}
 
 
+def test_passages_of_short_lines_go(spark):
+    verse, signs = "\n".join(f"a short line{k}" for k in range(6)), "\n".join(chr(0x4E00 + k) * 8 for k in range(5))
+    own = "these words are only in this text"
+    docs = spark.createDataFrame([(1, verse), (2, f"{own}\n{verse}"), (3, verse), (4, signs), (5, f"{signs}\n{own} too"), (6, "a short line1\nand no more")],
+                                 "doc_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in lines.drop_repeated_lines(docs).collect()}
+    assert got == {1: verse, 2: own, 3: "", 4: signs, 5: f"{own} too", 6: "a short line1\nand no more"}
+    assert [r[1:] for r in lines.short_runs([1, 2, 3, 4, 5, 6], [2, 0, 3, -1, 4, 5], 5)] == [(0, 3), (4, 2), (5, 1)]
+
+
 def test_repeated_and_moved_lines_go():
     assert lines.shared_lines([1, 7, 1, 8], [1, 5, 1, 6], {1}) == [0, 2]  # twice in both
     assert lines.shared_lines([1, 2, 7, 1, 2, 3], [9, 1, 2, 3], {1}) == [0, 1, 3, 4, 5]  # twice in the later one
