@@ -85,12 +85,9 @@ def identify(text: str | None, languages: list[str], logs: np.ndarray, penalty:
         every, _ = proportions(chance, n)
         rest = [int(k) for k in np.argsort(-every, kind="stable") if k != order[0]]
         for k in rest:
-            if every[k] < 0.02:
-                break
             more, better = proportions(chance[:, [*order, k]], n)
-            if better + shift - value <= price:
-                break
-            order, share, value = [*order, k], more, better + shift
+            if better + shift - value > price:
+                order, share, value = [*order, k], more, better + shift
     main = int(share.argmax())
     return languages[order[main]], float(min(1.0, share[main])), [languages[k] for k in order]
 

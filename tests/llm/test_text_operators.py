@@ -151,6 +151,7 @@ def test_languages(spark):
     got = language.detect_languages(spark.createDataFrame(asked, "text string, want string"), *model).collect()
     assert all(r["lang_pred"] == r["want"] for r in got)
     assert sorted(language.identify(say("en") + " " + say("de"), *model)[2]) == ["de", "en"]
+    assert language.identify(" ".join(say("en") for _ in range(99)) + " " + say("de"), *model)[2] == ["en", "de"]  # a hundredth of the text
 
 
 def test_quality_counts_and_cutoffs(spark, docs, rows):
