@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldline.llm import attention, contamination, language, lines, packing, private, quality, repeats, sharding, simhash
+from foldline.llm import attention, contamination, filter_audit, language, lines, packing, private, quality, repeats, sharding, simhash, windows
 from foldline.llm.text import tokenizer_file
 from foldline.sources.tables import read_table
 
@@ -88,3 +88,18 @@ def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log-probability of each document under an attention model and under word frequencies, learned from six folds in seven."""
     docs = read_table(spark, tables_dir, "documents", ["doc_id", "text", "lang"])
     return attention.score_texts(docs.withColumn("held_out", _fold(7) == 2), tokenizer_file(), group_column="lang")
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five filters remove from each language, together and alone, in every order."""
+    failures = filter_audit.text_failures(read_table(spark, tables_dir, "documents", ["doc_id", "text", "lang"]))
+    labels = read_table(spark, tables_dir, "labels", ["doc_id", "quality", "toxic"]).filter("doc_id is not null")
+    marks = labels.groupBy("doc_id").agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    return filter_audit.audit_filters(failures.join(marks, "doc_id", "left"), "part", "ABCDE", ["good", "toxic"])
+
+
+def fill_training_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents packed into windows of 2,048 byte-level tokens without padding, cut as seldom as that allows."""
+    docs = read_table(spark, tables_dir, "documents", ["doc_id", "text"])
+    return windows.pack_windows(docs, tokenizer_file("byte_bpe_50k.json")).select(
+        "doc_id", "start", (F.length("ids") / 4).cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
