@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from foldline.functions.columns import safe_div, week_start_wednesday
 from foldline.operators.aggregates import share_profile, value_counts
+from foldline.operators.item_weights import item_weights, recommend_by_weights
 from foldline.operators.recommend import (coverage, expand, fuse_rankings, global_top, map_at_k, top_k,
                                           user_cf)
 from foldline.sources import tables as T
@@ -541,3 +542,11 @@ with pairs as (
     (select count(*) from (select distinct session from browse_events except select session from session_truth)))
 select pair, lo left_only, sh shared, ro right_only, lo = 0 contained from pairs
 """
+
+
+# ---------------------------------------------------------------------------
+def linear_item_recommend(spark: SparkSession, d: str) -> DataFrame:
+    """Each shopper's twelve best articles under linear weights learned between all history articles."""
+    baskets = stage_table(_weeks(T.purchases(spark, d)).filter("not is_test").select("customer_id", "article_id").distinct(), "baskets")
+    weights = item_weights(baskets, "customer_id", "article_id", penalty=500.0)
+    return recommend_by_weights(baskets, "customer_id", "article_id", weights)
