@@ -5,13 +5,18 @@ Positions are turned so that the offense always runs towards larger x.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldline.operators.forecasts import fit_leaf_forecast, forecast_cdf, value_shares
 from foldline.operators.geometry import controlled_area
-from foldline.operators.metrics import forecast_crps
+from foldline.operators.metrics import crps, forecast_crps
+from foldline.operators.models import save_models
+from foldline.operators.splits import deal_groups
 from foldline.session import work_path
-from foldline.sources.sinks import write_and_reload
+from foldline.sources.sinks import stage_table, write_and_reload
 from foldline.sources.tables import read_table
 
 LENGTH, WIDTH = 120.0, 53.3
@@ -99,3 +104,31 @@ b as (select play_id, model, yards, generate_subscripts(probs, 1) i, unnest(prob
 c as (select *, least(sum(p) over (partition by play_id, model order by i), 1) cdf from b)
 select model, count(distinct play_id) n, avg((cdf - (i - 100 >= yards)::int) ^ 2) crps from c group by 1
 """
+
+
+def yardage_distribution_model(spark: SparkSession, d: str, k: int = 5) -> DataFrame:
+    """Each play's forecast distribution of yards gained, from models that never saw its game.
+
+    ``cdf`` holds the probability of at most -99, -98, ... 99 yards. The fold models and their
+    leaves are saved for new plays; the mean ranked probability score is written beside them,
+    with that of a forecast that gives every play the yards of the other folds.
+    """
+    plays = read_table(spark, d, "plays").dropDuplicates(["play_id"]).withColumn("to_left", F.col("to_left").cast("int"))
+    rows = rush_play_features(spark, d).join(plays, "play_id")
+    features = [c for c in rows.columns if c not in ("play_id", "game_id", "yards")]
+    reach = F.least(F.lit(199), F.lit(199) - F.col("yard_line"))  # place of 100 - yard_line yards
+    rows = stage_table(deal_groups(rows, "game_id", k).withColumn("last", reach), "plays")
+    base, parts = work_path(spark, "yardage_distribution_model"), []
+    for fold in sorted(r[0] for r in rows.select("fold").distinct().collect()):
+        model = fit_leaf_forecast(rows.filter(F.col("fold") != fold), features, "yards", -99, 199)
+        save_models({fold: model.model}, f"{base}/models")
+        leaves = write_and_reload(spark, model.leaves, f"{base}/leaves/fold={fold}")
+        parts.append(forecast_cdf(model._replace(leaves=leaves), rows.filter(F.col("fold") == fold), "play_id", features, "last"))
+    out = write_and_reload(spark, reduce(DataFrame.unionByName, parts).join(rows.select("play_id", "game_id", "fold", "yards"), "play_id"), f"{base}/oof")
+    counted = rows.groupBy("fold", "yards").agg(F.count("*").alias("n"))
+    others = counted.join(counted.select(F.col("fold").alias("for_fold")).distinct(), F.col("fold") != F.col("for_fold"))
+    constant = value_shares(others.groupBy("for_fold", "yards").agg(F.sum("n").alias("n")), ["for_fold"], "yards", -99, 199)
+    constant = constant.join(rows.select(F.col("fold").alias("for_fold"), "yards"), "for_fold")
+    report = crps(out, "yards", "cdf").crossJoin(constant.agg(F.avg(forecast_crps("share", "yards", -99)).alias("constant_crps")))
+    write_and_reload(spark, report, f"{base}/report")
+    return out.select("play_id", "game_id", "fold", "cdf")

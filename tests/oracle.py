@@ -65,6 +65,15 @@ def rows_of(df: pd.DataFrame, digits: int):
     return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
 
 
+def _same(a, b, digits: int) -> bool:
+    """Whether two rounded values may come from one value that lies on the edge of rounding."""
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y, digits) for x, y in zip(a, b))
+    if isinstance(a, float) and isinstance(b, float):
+        return abs(a - b) < 1.5 * 10 ** -digits
+    return a == b
+
+
 def compare(spark_df, sql: str, folder: str, digits: int = 6) -> list[str]:
     """Differences between the Spark result and the SQL result (empty if equal)."""
     cols = spark_df.columns
@@ -77,7 +86,7 @@ def compare(spark_df, sql: str, folder: str, digits: int = 6) -> list[str]:
     g, w = rows_of(got[want.columns.tolist()], digits), rows_of(want, digits)
     if len(g) != len(w):
         problems.append(f"row count {len(g)} != {len(w)}")
-    if g != w:
-        bad = [(a, b) for a, b in zip(g, w) if a != b][:5]
+    bad = [(a, b) for a, b in zip(g, w) if not _same(a, b, digits)][:5]
+    if bad:
         problems.append(f"values differ, first: {bad}")
     return problems
