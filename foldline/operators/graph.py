@@ -58,3 +58,22 @@ def label_propagation(vertices: DataFrame, edges: DataFrame, name: str) -> DataF
             break
         seen.add(state)
     return labels.select(F.col("v").alias(name), F.col("label").alias("community"))
+
+
+def least_connected(edges: DataFrame) -> DataFrame:
+    """``node, least``: the smallest node that each linked node is connected to.
+
+    ``edges`` has columns ``a`` and ``b``. In each round a node takes the smallest value
+    among its neighbours, then the value of the node that this names. Every round is
+    staged as a table; they end when nothing changes.
+    """
+    both = stage_table(edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))), "links")
+    found = stage_table(both.groupBy("a").agg(F.min("b").alias("m")).select(F.col("a").alias("node"), F.least("a", "m").alias("least")), "connected")
+    while True:
+        offered = both.join(found.select(F.col("node").alias("b"), "least"), "b").groupBy(F.col("a").alias("node")).agg(F.min("least").alias("offer"))
+        taken = found.join(offered, "node").select("node", F.least("least", "offer").alias("to"), F.col("least").alias("before"))
+        named = found.select(F.col("node").alias("to"), F.col("least").alias("next"))
+        found = stage_table(taken.join(named, "to").select("node", F.least("to", "next").alias("least"), "before"), "connected")
+        if found.filter("least <> before").isEmpty():
+            return found.select("node", "least")
+        found = found.select("node", "least")

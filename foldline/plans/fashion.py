@@ -17,6 +17,7 @@ from foldline.operators.aggregates import share_profile, value_counts
 from foldline.operators.item_weights import item_weights, recommend_by_weights
 from foldline.operators.recommend import (coverage, expand, fuse_rankings, global_top, map_at_k, top_k,
                                           user_cf)
+from foldline.operators.series import CURVATURE_UNIT, busiest, curvatures, daily_series, share_around, slopes
 from foldline.sources import tables as T
 from foldline.sources.sinks import stage_table, write_and_reload
 from foldline.session import work_path
@@ -550,3 +551,41 @@ def linear_item_recommend(spark: SparkSession, d: str) -> DataFrame:
     baskets = stage_table(_weeks(T.purchases(spark, d)).filter("not is_test").select("customer_id", "article_id").distinct(), "baskets")
     weights = item_weights(baskets, "customer_id", "article_id", penalty=500.0)
     return recommend_by_weights(baskets, "customer_id", "article_id", weights)
+
+
+# ---------------------------------------------------------------------------
+def article_sales_curves(spark: SparkSession, d: str) -> DataFrame:
+    """The shape of each article's daily sales: its peaks, how sharp they are, how steeply sales rise and fall."""
+    sales = daily_series(T.purchases(spark, d), "article_id", "t_dat")
+    shaped = sales.withColumns({"days": busiest(F.col("series")), "long": F.size("series") >= 5})
+    shaped = shaped.withColumns({"slopes": F.when(F.col("long"), slopes(F.col("series"))), "bends": F.when(F.col("long"), curvatures(F.col("series")))})
+
+    def around(rank: int, days: int) -> F.Column:
+        return share_around(F.col("series"), F.get("days", F.lit(rank - 1)), days)
+
+    gap = F.array_position("slopes", F.array_max("slopes")) - F.array_position("slopes", F.array_min("slopes"))
+    return shaped.select("article_id", F.date_add("start", F.get("days", F.lit(0))).alias("peak_day"), around(1, 10).alias("peak_ratio"),
+                         around(2, 3).alias("second_ratio"), around(4, 3).alias("fourth_ratio"), gap.cast("int").alias("slope_gap"),
+                         ((F.array_max("bends") - F.array_min("bends")) / CURVATURE_UNIT).alias("curvature_range"))
+
+
+ARTICLE_SALES_CURVES_SQL = """
+with e as (select min(t_dat) a, datediff('day', min(t_dat), max(t_dat)) m from purchases),
+g as (select article_id, i::int i, m from (select distinct article_id from purchases), e, unnest(range(m + 1)) r(i)),
+s as (select g.*, coalesce(n, 0) y from g left join (select article_id, datediff('day', a, t_dat) i, count(*) n from purchases, e group by all)
+      using (article_id, i)),
+k as (select *, row_number() over (partition by article_id order by y desc, i) rank,
+        sum(y) over (partition by article_id order by i rows between 10 preceding and 9 following) / nullif(y, 0) r10,
+        sum(y) over (partition by article_id order by i rows between 3 preceding and 2 following) / nullif(y, 0) r3 from s),
+p as (select article_id, min(i) filter (rank = 1) peak, max(r10) filter (rank = 1) p1, max(r3) filter (rank = 2) p2, max(r3) filter (rank = 4) p4
+      from k group by 1),
+f as (select article_id, i, m, 2 * a2 - a1 - 2 * y - b1 + 2 * b2 bend, 2 * b2 + b1 - a1 - 2 * a2 rise from (select *,
+        lag(y, 2) over w a2, lag(y) over w a1, lead(y) over w b1, lead(y, 2) over w b2 from s window w as (partition by article_id order by i))
+      where i between 2 and m - 2),
+l as (select article_id, i + t i, 7 * rise + 10 * t * bend slope from f, (select unnest([-2, -1, 0, 1, 2]) t)
+      where t = 0 or (t < 0 and i = 2) or (t > 0 and i = m - 2)),
+c as (select article_id, arg_min(i, (-slope, i)) - arg_min(i, (slope, i)) gap from l group by 1),
+b as (select article_id, (max(bend) - min(bend)) / 7 curve from f group by 1)
+select p.article_id, (a + peak)::date peak_day, p1::double peak_ratio, p2::double second_ratio, p4::double fourth_ratio, gap::int slope_gap,
+  curve::double curvature_range from p cross join e left join c using (article_id) left join b using (article_id)
+"""

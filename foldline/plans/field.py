@@ -14,6 +14,7 @@ from foldline.operators.forecasts import fit_leaf_forecast, forecast_cdf, value_
 from foldline.operators.geometry import controlled_area
 from foldline.operators.metrics import crps, forecast_crps
 from foldline.operators.models import save_models
+from foldline.operators.raster import add_neighbors, label_regions
 from foldline.operators.splits import deal_groups
 from foldline.session import work_path
 from foldline.sources.sinks import stage_table, write_and_reload
@@ -22,12 +23,23 @@ from foldline.sources.tables import read_table
 LENGTH, WIDTH = 120.0, 53.3
 
 
+def finite_positions(df: DataFrame) -> DataFrame:
+    """Each player of a play once, without those whose place is not a finite number."""
+    finite = [F.col(c).isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf")) for c in "xy"]
+    return df.dropDuplicates(["play_id", "player_id"]).filter(finite[0] & finite[1])
+
+
+def single_rusher(p: DataFrame) -> DataFrame:
+    """``play_id, r_x, r_y, r_player_id`` of the plays with exactly one rusher."""
+    found = p.filter("is_rusher").groupBy("play_id").agg(F.count(F.lit(1)).alias("_n"), *[F.first(c).alias(f"r_{c}") for c in ("x", "y", "player_id")])
+    return found.filter("_n = 1").drop("_n")
+
+
 def positions(spark: SparkSession, d: str) -> DataFrame:
     """Each player of a play once, with a finite position seen in the direction of play."""
-    seen = read_table(spark, d, "play_positions").dropDuplicates(["play_id", "player_id"])
-    finite = [F.col(c).isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf")) for c in "xy"]
+    seen = finite_positions(read_table(spark, d, "play_positions"))
     plays = read_table(spark, d, "plays", ["play_id", "to_left", "yard_line"]).dropDuplicates(["play_id"])
-    return (seen.filter(finite[0] & finite[1]).join(plays, "play_id")
+    return (seen.join(plays, "play_id")
                 .withColumn("x", F.when(F.col("to_left"), F.lit(LENGTH) - F.col("x")).otherwise(F.col("x")))
                 .withColumn("y", F.when(F.col("to_left"), F.lit(WIDTH) - F.col("y")).otherwise(F.col("y"))))
 
@@ -35,10 +47,7 @@ def positions(spark: SparkSession, d: str) -> DataFrame:
 def rush_play_features(spark: SparkSession, d: str) -> DataFrame:
     """One row per play with a single rusher: both formations, the room around the rusher, time to a tackle."""
     p = positions(spark, d)
-    rusher = (p.filter("is_rusher").groupBy("play_id")
-               .agg(F.count(F.lit(1)).alias("_n"), *[F.first(c).alias(f"r_{c}") for c in ("x", "y", "player_id")])
-               .filter("_n = 1").drop("_n"))
-    p = p.join(rusher, "play_id").withColumn("away", F.hypot(F.col("x") - F.col("r_x"), F.col("y") - F.col("r_y")))
+    p = p.join(single_rusher(p), "play_id").withColumn("away", F.hypot(F.col("x") - F.col("r_x"), F.col("y") - F.col("r_y")))
     sides = {"defense": ~F.col("on_offense"), "offense": F.col("on_offense")}
     aggs = []
     for side, on in sides.items():
@@ -132,3 +141,62 @@ def yardage_distribution_model(spark: SparkSession, d: str, k: int = 5) -> DataF
     report = crps(out, "yards", "cdf").crossJoin(constant.agg(F.avg(forecast_crps("share", "yards", -99)).alias("constant_crps")))
     write_and_reload(spark, report, f"{base}/report")
     return out.select("play_id", "game_id", "fold", "cdf")
+
+
+def play_pitch_control(spark: SparkSession, d: str) -> DataFrame:
+    """How strongly each side controls the rusher's spot.
+
+    A player reaches further along its heading the faster it runs; its influence at
+    the rusher falls off with the distance. The influence of every player is written.
+    """
+    p = finite_positions(read_table(spark, d, "play_positions"))
+    p = p.join(single_rusher(p), "play_id")
+    dx, dy, v, h = F.col("r_x") - F.col("x"), F.col("r_y") - F.col("y"), F.col("speed"), F.radians("heading")
+    away = F.hypot(dx, dy)
+    along, across = dx * F.sin(h) + dy * F.cos(h), dx * F.cos(h) - dy * F.sin(h)
+    reach = F.when(away >= 15, 10.0).otherwise(4 + away ** 3 / 560)
+    gain = (v / 13) ** 2
+    bell = F.exp((v * along - along ** 2) / (2 * (reach * (1 + gain)) ** 2) - across ** 2 / (2 * (reach * (1 - gain)) ** 2))
+    moves = F.col("heading").isNotNull() & ~F.isnan("heading") & (F.abs("heading") < float("inf")) & (v >= 0) & (v < 13)
+    influence = F.when(F.col("is_rusher"), 1.0).when(moves, bell).otherwise(0.0)
+    players = write_and_reload(spark, p.select("play_id", "player_id", "on_offense", influence.alias("influence")),
+                               f"{work_path(spark, 'play_pitch_control')}/players", cluster_by=["play_id"])
+    side = lambda on: F.coalesce(F.sum(F.when(F.col("on_offense") == on, F.col("influence"))), F.lit(0.0))
+    sums = players.groupBy("play_id").agg(side(True).alias("offense"), side(False).alias("defense"))
+    return sums.withColumn("control", 1 / (1 + F.exp(F.col("defense") - F.col("offense"))))
+
+
+PLAY_PITCH_CONTROL_SQL = """
+with q as (select * from play_positions where isfinite(x) and isfinite(y) qualify row_number() over (partition by play_id, player_id) = 1),
+r as (select play_id, min(x) rx, min(y) ry from q where is_rusher group by 1 having count(*) = 1),
+w as (select q.*, rx - x dx, ry - y dy, sqrt((rx - x) ^ 2 + (ry - y) ^ 2) away, radians(heading) h, (speed / 13) ^ 2 s from q join r using (play_id)),
+l as (select *, dx * sin(h) + dy * cos(h) a, dx * cos(h) - dy * sin(h) b, case when away >= 15 then 10 else 4 + away ^ 3 / 560 end r
+      from w where is_rusher or (isfinite(heading) and speed >= 0 and speed < 13)),
+i as (select play_id, on_offense, case when is_rusher then 1
+        else exp((speed * a - a ^ 2) / (2 * (r * (1 + s)) ^ 2) - b ^ 2 / (2 * (r * (1 - s)) ^ 2)) end f from l),
+g as (select play_id, coalesce(sum(f) filter (on_offense), 0)::double offense, coalesce(sum(f) filter (not on_offense), 0)::double defense from i group by 1)
+select *, 1 / (1 + exp(defense - offense)) control from g
+"""
+
+
+def heat_map(positions: DataFrame, cells_per_yard: int = 4, tile: int = 256) -> DataFrame:
+    """Positions in each cell, its neighbours' and the connected regions of cells above the mean."""
+    columns, rows = int(LENGTH * cells_per_yard), int(WIDTH * cells_per_yard) + 1
+    at = lambda c: F.floor(F.col(c) * cells_per_yard).cast("int")
+    inside = positions.filter((F.col("x") >= 0) & (F.col("x") < LENGTH) & (F.col("y") >= 0) & (F.col("y") < WIDTH))
+    cells = stage_table(inside.groupBy(at("x").alias("cell_col"), at("y").alias("cell_row")).agg(F.count("*").alias("n")), "cells")
+    hot = cells.crossJoin(F.broadcast(cells.agg(F.avg("n").alias("mean")))).filter("n > mean")
+    regions = stage_table(label_regions(hot, "cell_col", "cell_row", columns, tile), "regions")
+    regions = regions.join(regions.groupBy("region").agg(F.count("*").alias("region_cells")), "region")
+    steps = {"n_left": (-1, 0), "n_right": (1, 0), "n_below": (0, -1), "n_above": (0, 1)}
+    return add_neighbors(cells, "cell_col", "cell_row", "n", steps, columns, rows).join(regions, ["cell_col", "cell_row"], "left").select(
+        "cell_col", "cell_row", "n", *steps, F.col("region").cast("int").alias("region"), "region_cells")
+
+
+def field_heat_map(spark: SparkSession, d: str) -> DataFrame:
+    """Where players stand over all plays, in quarter-yard cells; the bounding box of every hot region is written."""
+    out = stage_table(heat_map(positions(spark, d)), "heat-map")
+    box = [f(c).alias(f"{f.__name__}_{c}") for c in ("cell_col", "cell_row") for f in (F.min, F.max)]
+    write_and_reload(spark, out.filter("region is not null").groupBy("region").agg(F.count("*").alias("cells"), *box),
+                     f"{work_path(spark, 'field_heat_map')}/regions")
+    return out
