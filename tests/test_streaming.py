@@ -7,6 +7,7 @@ import pandas as pd
 
 from foldline.streaming.answers import run_first_seen, run_user_state
 from foldline.streaming.events import run_item_day_counts
+from foldline.streaming import scoring
 from foldline.streaming.revealed import run_revealed_success, start_from
 
 
@@ -112,3 +113,29 @@ def test_revealed_success_is_the_same_for_any_snapshot_and_restart(spark):
         _write(df.iloc[stop:], src, "b.parquet")
         got = run_revealed_success(spark, src, questions, work).collect()
         assert {(r["user_id"], r["part"]): (r["n_seen"], r["n_revealed"], r["n_correct"]) for r in got} == want
+
+
+def _score(rows):
+    return rows.select("row_id", "prior_count", "prior_correct_mean", "gap_ms")
+
+
+def test_scores_use_only_what_earlier_bundles_revealed(spark):
+    df = _answers().drop_duplicates("row_id").sort_values(["timestamp", "row_id"])
+    want = {}
+    for r in df[df.content_type_id == 0].itertuples():
+        past = df[(df.user_id == r.user_id) & (df.timestamp < r.timestamp)]
+        right = past[past.content_type_id == 0].answered_correctly
+        want[r.row_id] = (len(right), right.mean() if len(right) else None, r.timestamp - past.timestamp.max() if len(past) else None)
+    # Cuts fall between bundles, as batches hold whole ones.
+    for history, cuts in ((0, [13]), (5, [13]), (3, [6, 9, 13]), (0, [2, 3, 8, 13])):
+        src, base = tempfile.mkdtemp(), tempfile.mkdtemp()
+        snapshot = tempfile.mkdtemp()
+        _write(df[:history], snapshot, "a.parquet")
+        scoring.start_from(spark.read.schema(scoring.ANSWERS_SCHEMA).parquet(snapshot), _score, base)
+        start = max(0, history - 2)  # the first file repeats rows of the snapshot
+        for k, end in enumerate(cuts):  # the stream stops after each file and starts again
+            _write(pd.concat([df[start:end], df[start:start + 1]]), src, f"{k}.parquet")
+            start = end
+            got = scoring.run_scoring(spark, src, _score, base)
+        rows = got.collect()
+        assert {r[0]: tuple(r)[1:] for r in rows} == want and len(rows) == len(want)
