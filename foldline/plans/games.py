@@ -8,6 +8,7 @@ with "Owl Ruler" and 4100 otherwise; its outcome is the payload's ``correct``.
 from __future__ import annotations
 
 import numpy as np
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -304,8 +305,6 @@ def optimize_cuts(hist: list, start: list, max_rounds: int = 50) -> tuple:
     to the best observed score given the other two, until nothing improves.
     """
     vals = sorted(set(h[0] for h in hist))
-    if len(vals) > 200_000:
-        raise ValueError("too many distinct scores for the threshold search")
     pos = {v: i for i, v in enumerate(vals)}
     counts = np.zeros((len(vals), 4))
     for v, lab, c in hist:
@@ -334,13 +333,44 @@ def optimize_cuts(hist: list, start: list, max_rounds: int = 50) -> tuple:
     return [vals[i] for i in cur], best, start_kappa
 
 
+def search_cuts(df: DataFrame, score: str, label: str, start: list, bins: int = 1000) -> tuple:
+    """:func:`optimize_cuts` for any number of scores: ``(cuts, kappa, start kappa)``.
+
+    Spark counts labels in ranges of scores, and the search moves the cuts between ranges. Then
+    the ranges on both sides of each cut are divided again, until they hold one
+    score each. The driver only sees a few counts for each range.
+    """
+    inf = float("inf")
+    scores = df.select(F.col(score).cast("double").alias("s"), F.col(label).alias("l")).persist()
+    edges = {float(np.nextafter(c, inf)) for c in start}  # a range ends with each first cut, so its kappa is exact
+    finer, first = [scores], None
+    while True:
+        for part in finer:
+            for q in part.approxQuantile("s", list(np.linspace(0, 1, bins // (2 * len(finer)) + 2)), 0.1 / bins):
+                edges |= {q, float(np.nextafter(q, inf))}  # the score itself gets a range of its own
+        cut = Bucketizer(splits=[-inf, *sorted(edges), inf], inputCol="s", outputCol="range").transform(scores)
+        ranges = cut.groupBy("range", "l").agg(F.count(F.lit(1)).alias("n"), F.min("s").alias("low"), F.max("s").alias("high")).collect()
+        low, high = {}, {}
+        for r in ranges:
+            low[r["range"]] = min(r["low"], low.get(r["range"], inf))
+            high[r["range"]] = max(r["high"], high.get(r["range"], -inf))
+        cuts, kappa, before = optimize_cuts([(high[r["range"]], r["l"], r["n"]) for r in ranges], start)
+        first = before if first is None else first
+        order = sorted(high, key=high.get)
+        at = [order.index(k) for k in order if high[k] in cuts]
+        beside = {order[k] for i in at for k in (i, i + 1) if k < len(order)}
+        finer = [scores.filter(F.col("s").between(low[k], high[k])) for k in sorted(beside) if low[k] < high[k]]
+        if not finer:
+            scores.unpersist()
+            return cuts, kappa, first
+        start = cuts
+
+
 def optimize_kappa_thresholds(spark: SparkSession, d: str) -> DataFrame:
     """Three cut points on assessment scores that maximise quadratic weighted kappa."""
     s = assessment_snapshot(_events(spark, d)).withColumn("score", F.col("prior_mean_accuracy"))
     start = distribution_cuts(s, "score", "accuracy_group")
-    hist = [(r["score"], r["accuracy_group"], r["c"]) for r in
-            s.groupBy("score", "accuracy_group").agg(F.count(F.lit(1)).alias("c")).collect()]
-    cuts, kappa, start_kappa = optimize_cuts(hist, start)
+    cuts, kappa, start_kappa = search_cuts(s, "score", "accuracy_group", start)
     return spark.createDataFrame([(float(cuts[0]), float(cuts[1]), float(cuts[2]), kappa, start_kappa)],
                                  "c0 double, c1 double, c2 double, kappa double, start_kappa double")
 
