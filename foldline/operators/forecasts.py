@@ -66,7 +66,7 @@ def fit_leaf_forecast(df: DataFrame, features: Sequence[str], label: str, lowest
 
 
 @F.pandas_udf(ArrayType(DoubleType()))
-def _accumulate(share: pd.Series, last: pd.Series) -> pd.Series:
+def accumulate(share: pd.Series, last: pd.Series) -> pd.Series:
     """Running sums that never fall or exceed 1, and are 1 from the place ``last`` on."""
     total = np.minimum(np.cumsum(np.stack(share), axis=1), 1.0)
     total[np.arange(total.shape[1]) >= last.to_numpy()[:, None]] = 1.0
@@ -81,4 +81,4 @@ def forecast_cdf(forecast: LeafForecast, df: DataFrame, key: str, features: Sequ
     # A forest has at most trees * 2 ** depth leaves, whatever the number of rows.
     placed = _leaf_of(forecast.model, fill_missing(df, features), [key, last]).join(F.broadcast(forecast.leaves), ["tree", "leaf"])
     mean = placed.groupBy(key, last).agg(Summarizer.mean(array_to_vector("share")).alias("share"))
-    return mean.select(key, _accumulate(vector_to_array("share"), F.col(last)).alias("cdf"))
+    return mean.select(key, accumulate(vector_to_array("share"), F.col(last)).alias("cdf"))

@@ -589,3 +589,52 @@ b as (select article_id, (max(bend) - min(bend)) / 7 curve from f group by 1)
 select p.article_id, (a + peak)::date peak_day, p1::double peak_ratio, p2::double second_ratio, p4::double fourth_ratio, gap::int slope_gap,
   curve::double curvature_range from p cross join e left join c using (article_id) left join b using (article_id)
 """
+
+
+# ---------------------------------------------------------------------------
+def weekly_basket_examples(spark: SparkSession, d: str, back: int = 5) -> DataFrame:
+    """Each shopper's basket of a week with what they bought in the ``back`` weeks before; the latest week is held out."""
+    p = T.purchases(spark, d)
+    latest = p.agg(F.max("t_dat").alias("_latest"))
+    p = p.crossJoin(F.broadcast(latest)).withColumn("bought", F.floor(F.datediff("_latest", "t_dat") / 7).cast("int"))
+    # A purchase belongs to its own week's basket and to the history of the weeks after it.
+    serves = p.withColumn("age", F.explode(F.sequence(F.lit(0), F.least(F.lit(back), F.col("bought"))))).withColumn("week", F.col("bought") - F.col("age"))
+    sides = serves.groupBy("customer_id", "week").agg(
+        F.collect_set(F.when(F.col("age") == 0, F.col("article_id"))).alias("target"),
+        F.collect_list(F.when(F.col("age") > 0, F.struct("t_dat", "article_id", "age"))).alias("past"))
+    past = F.array_sort("past")
+    return sides.filter(F.size("target") > 0).select(
+        "customer_id", "week", F.array_sort("target").alias("target"), F.transform(past, lambda x: x["article_id"]).alias("history"),
+        F.transform(past, lambda x: x["age"]).alias("history_age"), (F.col("week") == 0).alias("is_valid"))
+
+
+WEEKLY_BASKET_EXAMPLES_SQL = """
+with p as (select customer_id, article_id, t_dat, ((select max(t_dat) from purchases) - t_dat) // 7 as week from purchases),
+t as (select customer_id, week, list_sort(list(distinct article_id)) target from p group by 1, 2),
+h as (select t.customer_id, t.week, list(article_id order by t_dat, article_id) history, list((p.week - t.week)::int order by t_dat, article_id) history_age
+      from t join p on p.customer_id = t.customer_id and p.week between t.week + 1 and t.week + 5 group by 1, 2)
+select customer_id, week::int as week, target, coalesce(history, []) history, coalesce(history_age, []) history_age, week = 0 is_valid
+from t left join h using (customer_id, week)
+"""
+
+
+# ---------------------------------------------------------------------------
+def group_label_history(spark: SparkSession, d: str, days: int = 32) -> DataFrame:
+    """The product groups of each buying day as 0/1 labels, with those of the shopper's ``days`` buying days before it."""
+    groups = sorted(r[0] for r in T.articles(spark, d).select("index_group_name").distinct().collect())
+    p = _with_group(spark, d, T.purchases(spark, d))
+    label = [F.max(F.coalesce((F.col("index_group_name") == g).cast("int"), F.lit(0))) for g in groups]
+    day = p.groupBy("customer_id", "t_dat").agg(F.array(*label).alias("labels"))
+    before = Window.partitionBy("customer_id").orderBy("t_dat").rowsBetween(-days, -1)
+    known = F.flatten(F.collect_list("labels").over(before))
+    return day.withColumn("_known", known).select("customer_id", "t_dat", "labels", F.concat(
+        F.array_repeat(F.lit(-1), F.lit(days * len(groups)) - F.size("_known")), "_known").alias("history"))
+
+
+GROUP_LABEL_HISTORY_SQL = """
+with g as (select list(distinct index_group_name order by index_group_name) names from articles),
+b as (select customer_id, t_dat, list(index_group_name) own from purchases left join articles using (article_id) group by 1, 2),
+l as (select customer_id, t_dat, [list_contains(own, x)::int for x in names] labels, len(names) n from b, g),
+h as (select *, flatten(coalesce(list(labels) over (partition by customer_id order by t_dat rows between 32 preceding and 1 preceding), [])) known from l)
+select customer_id, t_dat, labels, [-1 for x in range(32 * n - len(known))] || known history from h
+"""

@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldline.operators.forecasts import fit_leaf_forecast, forecast_cdf, value_shares
+from foldline.operators.forecasts import accumulate, fit_leaf_forecast, forecast_cdf, value_shares
 from foldline.operators.geometry import controlled_area
 from foldline.operators.metrics import crps, forecast_crps
 from foldline.operators.models import save_models
@@ -200,3 +200,57 @@ def field_heat_map(spark: SparkSession, d: str) -> DataFrame:
     write_and_reload(spark, out.filter("region is not null").groupBy("region").agg(F.count("*").alias("cells"), *box),
                      f"{work_path(spark, 'field_heat_map')}/regions")
     return out
+
+
+def blend_crps(weight: float) -> F.Column:
+    """The ranked probability score of ``weight`` times ``trees`` plus the rest of ``network``, certain from ``last`` on."""
+    def add(a: F.Column, i: F.Column) -> F.Column:
+        total = a["total"] + weight * F.get("trees", i) + (1 - weight) * F.get("network", i)
+        miss = F.when(i >= F.col("last"), 1.0).otherwise(F.least(total, F.lit(1.0))) - (i - 99 >= F.col("yards")).cast("double")
+        return F.struct(total.alias("total"), (a["sum"] + miss * miss).alias("sum"))
+
+    begin = F.struct(F.lit(0.0).alias("total"), F.lit(0.0).alias("sum"))
+    return F.aggregate(F.sequence(F.lit(0), F.lit(198)), begin, add, lambda a: a["sum"] / 199)
+
+
+def yardage_forecast_blend(spark: SparkSession, d: str) -> DataFrame:
+    """Both models' yardage forecasts, blended with the weight that scores best into one valid distribution a play.
+
+    The blended table, the mean scores of the models and of the blend, and the plays without a
+    usable forecast are written.
+    """
+    plays = read_table(spark, d, "plays", ["play_id", "yard_line", "yards"]).dropDuplicates(["play_id"])
+    plays = plays.select("play_id", "yards", (199 - F.col("yard_line")).alias("last"))
+    usable = (F.size("probs") == 199) & F.forall("probs", lambda p: F.coalesce((p >= 0) & (p < float("inf")) & ~F.isnan(p), F.lit(False)))
+    made = read_table(spark, d, "yardage_forecasts").dropDuplicates(["play_id", "model"]).filter(F.col("probs").isNotNull()).filter(usable)
+    own = made.groupBy("play_id").agg(*[F.max(F.when(F.col("model") == m, F.col("probs"))).alias(m) for m in ("trees", "network")])
+    rows = stage_table(plays.join(own, "play_id").filter("trees is not null or network is not null"), "forecasts")
+    weights = [k / 10 for k in range(11)]
+    scores = rows.filter("trees is not null and network is not null").agg(*[F.avg(blend_crps(w)) for w in weights]).first()
+    best = 0.5 if scores[0] is None else next(w for w, s in zip(weights, scores) if s <= min(scores) + 1e-12)
+    filled = rows.withColumns({"trees": F.coalesce("trees", "network"), "network": F.coalesce("network", "trees")})
+    share = F.zip_with("trees", "network", lambda t, n: best * t + (1 - best) * n)
+    base = work_path(spark, "yardage_forecast_blend")
+    out = write_and_reload(spark, filled.select("play_id", F.lit(best).alias("w_trees"), accumulate(share, F.col("last")).alias("cdf"),
+                                                blend_crps(best).alias("crps")), f"{base}/blend")
+    each = [F.avg(F.when(F.col(m).isNotNull(), s)).alias(m) for m, s in (("trees", blend_crps(1.0)), ("network", blend_crps(0.0)))]
+    alone = [filled.join(rows.filter(f"{m} is not null").select("play_id"), "play_id", "left_semi").agg(s) for m, s in zip(("trees", "network"), each)]
+    write_and_reload(spark, alone[0].crossJoin(alone[1]).crossJoin(out.agg(F.avg("crps").alias("blend"))), f"{base}/report")
+    write_and_reload(spark, plays.join(rows, "play_id", "left_anti").select("play_id"), f"{base}/without")
+    return out
+
+
+YARDAGE_FORECAST_BLEND_SQL = """
+with f as (select distinct on (play_id, model) play_id, model, probs from yardage_forecasts
+           where len(probs) = 199 and len(list_filter(probs, lambda x: x >= 0 and isfinite(x))) = 199),
+r as (select play_id, yards, 199 - yard_line as "last", t.probs t, n.probs n from plays
+      left join (from f where model = 'trees') t using (play_id) left join (from f where model = 'network') n using (play_id)
+      where t.probs is not null or n.probs is not null),
+b as (select play_id, yards, "last", w / 10 w, t is not null and n is not null as both_made, unnest(range(199)) i,
+        unnest(coalesce(t, n)) t, unnest(coalesce(n, t)) n from r, range(11) x(w)),
+c as (select *, case when i >= "last" then 1 else least(1, sum(w * t + (1 - w) * n) over (partition by play_id, w order by i)) end cdf from b),
+s as (select play_id, w, any_value(both_made) both_made, list(cdf order by i) cdf, avg((cdf - (i - 99 >= yards)::int) ^ 2) crps from c group by 1, 2),
+m as (select w, avg(crps) s from s where both_made group by 1),
+k as (select coalesce(min(w) filter (s <= (select min(s) from m) + 1e-12), 0.5) w from m)
+select play_id, s.w::double w_trees, cdf, crps from s join k on s.w = k.w
+"""

@@ -634,8 +634,7 @@ def answers_clean_load(spark: SparkSession, d: str, out: str | None = None) -> D
     raw = raw.dropDuplicates(["row_id"])
     qids = T.questions(spark, d).select(F.col("question_id").alias("_qid")).distinct()
     lids = T.lectures(spark, d).select(F.col("lecture_id").alias("_lid")).distinct()
-    x = (raw.join(F.broadcast(qids), raw.content_id == F.col("_qid"), "left")
-            .join(F.broadcast(lids), raw.content_id == F.col("_lid"), "left"))
+    x = raw.join(qids, raw.content_id == F.col("_qid"), "left").join(lids, raw.content_id == F.col("_lid"), "left")
     ct, ua, ac = F.col("content_type_id"), F.col("user_answer"), F.col("answered_correctly")
     reason = (F.when(~ct.isin(0, 1) | ct.isNull(), F.lit("unknown content_type_id"))
               .when((ct == 0) & F.col("_qid").isNull(), F.lit("unknown question"))
@@ -646,8 +645,7 @@ def answers_clean_load(spark: SparkSession, d: str, out: str | None = None) -> D
     good, bad = good.drop("_why"), bad.drop("_why")
     base = out or work_path(spark, "answers_clean")
     write_and_reload(spark, bad, f"{base}/quarantine")
-    return write_and_reload(spark, good, f"{base}/clean", sort_by=["user_id", "timestamp", "row_id"],
-                            cluster_by=["user_id"])
+    return write_and_reload(spark, good, f"{base}/clean", range_by=["user_id", "timestamp", "row_id"])
 
 
 ANSWERS_CLEAN_LOAD_SQL = """

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str, sort_by: Sequence[str] = (),
-                partition_by: Sequence[str] = (), cluster_by: Sequence[str] = ()) -> None:
+                partition_by: Sequence[str] = (), cluster_by: Sequence[str] = (), range_by: Sequence[str] = ()) -> None:
     """Write a table so that a rerun replaces it rather than adding to it.
 
     ``cluster_by`` hash-partitions the output by a key, ``sort_by`` orders rows
-    within each file, ``partition_by`` makes one folder per value.
+    within each file, ``partition_by`` makes one folder per value. ``range_by`` sorts
+    the whole table: each file holds one range, so a frequent key spreads over several.
     """
-    out = df
+    out = df.repartitionByRange(*range_by).sortWithinPartitions(*range_by) if range_by else df
     if cluster_by:
         out = out.repartition(*[F.col(c) for c in cluster_by])
     if partition_by and not cluster_by:
