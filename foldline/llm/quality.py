@@ -11,19 +11,20 @@ from foldline.llm.text import SPACE, words
 from foldline.sources.sinks import stage_table
 
 WINDOW = 8
-#: Each rule rejects documents whose value lies above a cutoff; values are in hundredths.
+#: What speaks against a text, each in hundredths: symbols, repeated lines, repeated words, and words of over eight letters on average.
 RULES = {
     "symbols": "100 * n_symbols / greatest(n_words, 1)",
     "repeated_lines": "100 * n_dup_lines / greatest(n_lines, 1)",
     "repeated_words": "100 * n_repeat_words / greatest(n_words, 1)",
-    "long_words": "10 * word_chars / greatest(n_words, 1)",
+    "long_words": "greatest(10 * word_chars / greatest(n_words, 1) - 80, 0)",
 }
-#: Larger values count as this one, both where cutoffs are certified and where they are applied.
+#: Larger sums count as this one, both where cutoffs are certified and where they are applied.
 MOST = 1000
 
 
-def rule_value(rule: str) -> Column:
-    return F.least(F.floor(F.expr(rule)), F.lit(MOST))
+def faults() -> Column:
+    """The sum of all rules. One number for each text needs one test for each stratum, so small strata get a cutoff too."""
+    return F.least(sum((F.floor(F.expr(rule)) for rule in RULES.values()), F.lit(0)), F.lit(MOST))
 
 
 def _repeated_words(found: Column, hashes: Column) -> Column:
@@ -84,19 +85,17 @@ def select_cutoffs(values: dict[int, int], most_rejected: float, doubt: float) -
 
 
 def certified_cutoffs(measured: DataFrame, labels: DataFrame, most_rejected: float = 0.02, doubt: float = 0.05) -> list[tuple]:
-    """``(stratum, cutoff of each rule)`` for every stratum with labelled good documents; null where none is certain.
+    """``(stratum, cutoff)`` for every stratum with labelled good documents; null where none is certain.
 
-    ``most_rejected`` bounds the good documents that all rules together reject in a
-    stratum. It is shared out among the rules, and ``doubt`` among all tests.
+    ``most_rejected`` bounds the share of good documents that a stratum's cutoff rejects.
+    ``doubt``, the chance that any of them rejects more, is shared out among the strata.
     """
     good = labels.filter("quality = 1").select("doc_id").distinct()
-    values = measured.filter("n_words > 0").join(good, "doc_id", "left_semi").select(
-        "stratum", F.explode(F.create_map(*(x for name, rule in RULES.items() for x in (F.lit(name), rule_value(rule))))).alias("rule", "value"))
-    counts: dict[tuple, dict[int, int]] = {}
-    for r in values.groupBy("stratum", "rule", "value").count().collect():  # at most 1,001 values for each rule and stratum
-        counts.setdefault((r["stratum"], r["rule"]), {})[r["value"]] = r["count"]
-    strata = sorted({s for s, _ in counts}, key=str)
-    return [(s, *(select_cutoffs(counts[s, rule], most_rejected / len(RULES), doubt / len(counts)) for rule in RULES)) for s in strata]
+    values = measured.filter("n_words > 0").join(good, "doc_id", "left_semi").groupBy("stratum", faults().alias("faults")).count()
+    counts: dict[str | None, dict[int, int]] = {}
+    for r in values.collect():  # at most 1,001 values for each stratum
+        counts.setdefault(r["stratum"], {})[r["faults"]] = r["count"]
+    return [(s, select_cutoffs(counts[s], most_rejected, doubt / len(counts))) for s in sorted(counts, key=str)]
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, most_rejected: float = 0.02, doubt: float = 0.05, **columns) -> DataFrame:
@@ -108,11 +107,8 @@ def judge_quality(docs: DataFrame, labels: DataFrame, most_rejected: float = 0.0
     id, text and stratum columns as in :func:`measure`.
     """
     measured = stage_table(measure(docs, **columns), "quality-counts")
-    cutoffs = docs.sparkSession.createDataFrame(certified_cutoffs(measured, labels, most_rejected, doubt),
-                                                "cut_stratum string, " + ", ".join(f"cut_{r} long" for r in RULES))
-    rejected = F.lit(False)
-    for name, rule in RULES.items():
-        rejected = rejected | F.coalesce(rule_value(rule) > F.col(f"cut_{name}"), F.lit(False))
+    cutoffs = docs.sparkSession.createDataFrame(certified_cutoffs(measured, labels, most_rejected, doubt), "cut_stratum string, cutoff long")
+    rejected = F.coalesce(faults() > F.col("cutoff"), F.lit(False))
     failed = F.expr("n_words < 20 or 100 * n_repeat_words > 30 * n_words")
     return (measured.join(cutoffs, F.col("stratum").eqNullSafe(F.col("cut_stratum")), "left")
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",

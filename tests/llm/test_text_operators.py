@@ -172,6 +172,14 @@ def test_quality_counts_and_cutoffs(spark, docs, rows):
     assert quality.select_cutoffs({0: 9_000, 50: 10}, 0.01, 0.05) == 0
 
 
+def test_a_small_stratum_gets_a_cutoff_that_spares_good_documents(spark):
+    clean = " ".join(f"w{k}" for k in range(60))
+    rows = [(k, clean + " #" * (k % 3), "fr") for k in range(240)] + [(900, clean + " #x" * 40, "fr"), (901, clean + " #x" * 40, "de")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = quality.judge_quality(docs, docs.filter("doc_id < 240").selectExpr("doc_id", "1 quality")).filter("kept")
+    assert {r["doc_id"] for r in kept.collect()} == {*range(240), 901}  # nothing is certain about the other language
+
+
 def test_good_documents_with_extreme_values_stay(spark):
     text = " ".join(f"{k:0120d}" for k in range(30))
     docs = spark.createDataFrame([(i, text, "th") for i in range(40)], "doc_id long, text string, lang string")
