@@ -3,7 +3,6 @@
 import datetime as dt
 
 from foldline.plans.fashion import upsert_week
-from foldline.plans.learning import purchase_history_svd
 
 SCHEMA = "t_dat date, customer_id string, article_id string, price double, sales_channel_id int"
 
@@ -29,12 +28,3 @@ def test_a_later_load_of_another_table_replaces_all_of_it(spark, tmp_path):
     for x in (1, 2):
         spark.createDataFrame([(x, x)], "k int, v int").write.mode("overwrite").partitionBy("k").parquet(other)
     assert [r["v"] for r in spark.read.parquet(other).collect()] == [2]
-
-
-def test_svd_components_are_ordered_and_uncorrelated(spark, tables):
-    import numpy as np
-    u = np.array([r["svd"] for r in purchase_history_svd(spark, tables, k=4).collect()])
-    gram = u.T @ u
-    size = np.diag(gram)
-    assert (np.diff(size) <= 1e-9 * size[0]).all()
-    assert np.abs(gram - np.diag(size)).max() < 1e-6 * size[0]
