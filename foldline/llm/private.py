@@ -28,6 +28,11 @@ LOOSE = {
     "email": r"(?i)(?<![a-z0-9._%+-])[a-z0-9._%+-]{1,64}\x20?[\[(]at[\])]\x20?[a-z0-9-]{1,64}(?:\x20?(?:\.|[\[(]dot[\])])\x20?[a-z0-9-]{1,64}){1,4}",
     "phone": r"(?<![0-9+.(-])(?<!\+[0-9]\x20)\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9.-])",
 }
+#: What the form labeler expects of these: a plain top-level domain, and brackets or one kind of sign between digits.
+LOOSE_FORM = {
+    "email": r"(?i)[^a-z][a-z]{2,}$",
+    "phone": r"^(?:\([0-9]{3}\)[\x20-]|[0-9]{3}([.-])(?=[0-9]{3}\1))[0-9]{3}[.-][0-9]{4}$",
+}
 #: A cheap test that a text can hold a form at all.
 NEEDS = {"email": r"@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9](?:[\x20-]?[0-9]){11}", "phone": r"\+[0-9]"}
 #: Gazetteer: common top-level domains, card number beginnings, and calling codes.
@@ -37,6 +42,11 @@ KNOWN = {
     "phone": r"^\+(?:1|33|34|39|4[0-9]|52|61|81|86|91)(?![0-9]{12})",
     "ip": r"^(?!0|127\.|22[4-9]|2[3-5][0-9]\.).",
 }
+#: Gazetteer of loose spans: the same domains, and numbers that North American area codes and exchanges can have.
+LOOSE_KNOWN = {
+    "email": r"(?i)(?:\.|dot[\])])\x20?(?:com|org|net|edu|gov|info|io|de|fr|es|uk|eu)$",
+    "phone": r"^\(?[2-9](?!11)[0-8][0-9]\)?[\x20.-][2-9]",
+}
 #: Words just before a span that speak for its kind, and some that speak against any.
 CUES = {
     "email": r"(?i)(?:e-?mail|mail|write|contact|correo|courriel)\W{0,3}$",
@@ -71,14 +81,14 @@ def _candidates(text: Column, kind: int) -> Column:
     def voted(spans: Column, exact: bool) -> Column:
         def vote(s):
             before = F.substring(text, F.greatest(s["start"] - 23, F.lit(1)), F.least(s["start"], F.lit(24)))
+            form, known = (holds(name, s["match"]), KNOWN) if exact else (s["match"].rlike(LOOSE_FORM[name]), LOOSE_KNOWN)
             return F.struct(
-                s["start"].alias("start"), F.lit(kind).alias("kind"), s["end"].alias("end"), (holds(name, s["match"]) if exact else F.lit(False)).alias("base"),
-                F.when(holds(name, s["match"]), 1).otherwise(0).alias("form") if exact else F.lit(None).cast("int").alias("form"),
-                (F.when(s["match"].rlike(KNOWN[name]), 1).otherwise(0) if exact else F.lit(None).cast("int")).alias("gazetteer"),
+                s["start"].alias("start"), F.lit(kind).alias("kind"), s["end"].alias("end"), F.lit(exact).alias("exact"),
+                F.when(form, 1).otherwise(0).alias("form"), F.when(s["match"].rlike(known[name]), 1).otherwise(0).alias("gazetteer"),
                 F.when(before.rlike(CUES[name]), 1).when(before.rlike(AGAINST), 0).alias("context"))
         return F.transform(spans, vote)
 
-    none = F.array().cast("array<struct<start:int,kind:int,end:int,base:boolean,form:int,gazetteer:int,context:int>>")
+    none = F.array().cast("array<struct<start:int,kind:int,end:int,exact:boolean,form:int,gazetteer:int,context:int>>")
     found = F.when(text.rlike(NEEDS[name]), voted(match_spans(text, FORMS[name]), True)).otherwise(none)
     if name in LOOSE:
         found = F.concat(found, F.when(text.rlike(LOOSE[name]), voted(match_spans(text, LOOSE[name]), False)).otherwise(none))
@@ -157,8 +167,8 @@ def find_private(docs: DataFrame, id_column: str = "doc_id", text_column: str =
             score = score + F.when(s[name] == 1, yes).when(s[name] == 0, no).otherwise(0.0)
         return score > 0
 
-    # A span whose own form is broken stays out: the vote only adds other ways to write a kind.
-    base = F.filter("found", lambda s: s["base"])
-    more = F.filter("found", lambda s: s["form"].isNull() & approved(s) & ~F.exists(base, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
+    # An exact span with a broken form stays out: the vote only adds other ways to write a kind.
+    base = F.filter("found", lambda s: s["exact"] & (s["form"] == 1))
+    more = F.filter("found", lambda s: ~s["exact"] & approved(s) & ~F.exists(base, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
     return found.select("doc_id", F.transform(F.array_sort(F.concat(base, more)), lambda s: F.struct(
-        s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"), s["base"].alias("base"))).alias("spans"))
+        s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"), s["exact"].alias("base"))).alias("spans"))

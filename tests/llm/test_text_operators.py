@@ -121,10 +121,25 @@ def test_private_spans(docs, rows):
     text = rows[51][1]
     at = lambda kind, part, t: (kind, t.index(part), t.index(part) + len(part))
     assert found[51] == [at("email", "ann.b@mail.example.com", text), at("phone", "+1 (212) 555-0187", text), at("ip", "10.0.0.255", text)]
-    assert found[52] == [at("card", "4111 1111 1111 1111", rows[52][1])] or not found[52]  # both cards are one run of digits, which is too long
+    assert found[52] == [at("card", "4111 1111 1111 1111", rows[52][1])]  # the other one fails its checksum
     assert found[None] == []
 
 
+def test_votes_decide_about_loosely_written_spans(spark):
+    """All addresses and numbers are invented."""
+    rng = random.Random(8)
+    digits = lambda n: "".join(rng.choice("23456789") for _ in range(n))
+    exact = [f"mail ann{digits(3)}@mail.example.com or call +1 {digits(3)} 555 {digits(4)}, host 10.{digits(2)}.0.1" for _ in range(60)]
+    broken = [f"version {k}.999.{k}.{k} and order +99 {digits(4)}" for k in range(30)]
+    loose = {"phone (212) 555-0187": True, "see 212-555-0187": True, "tel 212.555.0187": True, "write to ann [at] mail [dot] com": True, "ann (at) mail.org": True,
+             "order 123 456 7890": False, "between 100 150 2000": False, "item 011-111-2222": False, "version b (at) 3.7": False}
+    texts = [*exact, *broken, *loose]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {texts[r["doc_id"]]: r["spans"] for r in private.find_private(docs).collect()}
+    assert {t: len(found[t]) == 1 and not found[t][0]["base"] for t in loose} == loose
+    assert all([private.KINDS[s["kind"]] for s in found[t] if s["base"]] == ["email", "phone", "ip"] for t in exact)
+
+
 def test_shards_are_even_and_lose_nothing(docs, rows):
     from pyspark.sql import functions as F
     out = sharding.reshard(docs, F.pmod(F.col("doc_id"), F.lit(3)), 3, shards=4).collect()
@@ -174,7 +189,8 @@ def test_quality_counts_and_cutoffs(spark, docs, rows):
 
 def test_a_small_stratum_gets_a_cutoff_that_spares_good_documents(spark):
     clean = " ".join(f"w{k}" for k in range(60))
-    rows = [(k, clean + " #" * (k % 3), "fr") for k in range(240)] + [(900, clean + " #x" * 40, "fr"), (901, clean + " #x" * 40, "de")]
+    signs = " ".join(f"#{k}" for k in range(40))
+    rows = [(k, clean + " #" * (k % 3), "fr") for k in range(240)] + [(900, f"{clean} {signs}", "fr"), (901, f"{clean} {signs}", "de")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     kept = quality.judge_quality(docs, docs.filter("doc_id < 240").selectExpr("doc_id", "1 quality")).filter("kept")
     assert {r["doc_id"] for r in kept.collect()} == {*range(240), 901}  # nothing is certain about the other language
