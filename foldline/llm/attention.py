@@ -11,6 +11,7 @@ numpy by every task on its own share of them and then averaged.
 from __future__ import annotations
 
 from collections import Counter
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -63,8 +64,8 @@ class Lexicon:
 
     def read(self, words: list[bytes]) -> list[int]:
         """The numbers of a text's words and of its end."""
-        get, rare = self.place.get, len(self.place)
-        return [*(get(w, rare) for w in words), rare + 1]
+        rare = len(self.place)
+        return [*map(self.place.get, words, repeat(rare)), rare + 1]
 
 
 def group_marks(groups: np.ndarray, first: np.ndarray, start: np.ndarray) -> np.ndarray:
@@ -141,12 +142,11 @@ def _exp(scores: np.ndarray) -> np.ndarray:
     return np.exp(scores - scores.max(axis=-1, keepdims=True))
 
 
-def attend(tables: dict[str, np.ndarray], inputs: np.ndarray) -> tuple[np.ndarray, ...]:
+def attend(q: np.ndarray, k: np.ndarray, v: np.ndarray, near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Masked attention over a batch of windows: attention shares and what they gather."""
-    q, k, v = (tables[x][inputs] for x in ("query", "key", "value"))
-    share = _exp(np.matmul(q, k.transpose(0, 2, 1)) + tables["near"])
+    share = _exp(np.matmul(q, np.ascontiguousarray(k.transpose(0, 2, 1))) + near)
     share /= share.sum(axis=2, keepdims=True)
-    return share, np.matmul(share, v), q, k, v
+    return share, np.matmul(share, v)
 
 
 def _near(weights: dict) -> np.ndarray:
@@ -160,7 +160,7 @@ def scoring_tables(weights: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
             "near": _near(weights), "out": weights["out"], "last": e @ weights["last"] + weights["bias"]}
 
 
-def log_chances(tables: dict, lexicon: Lexicon, tokens: np.ndarray, lengths: np.ndarray, batch: int = 256) -> np.ndarray:
+def log_chances(tables: dict, lexicon: Lexicon, tokens: np.ndarray, lengths: np.ndarray, batch: int = 128) -> np.ndarray:
     """The natural log-probability of each text but for the spelling of rare words; ``tokens`` lays the texts end to end."""
     text, start, skip = windows(lengths)
     ends = np.cumsum(lengths)
@@ -175,35 +175,42 @@ def log_chances(tables: dict, lexicon: Lexicon, tokens: np.ndarray, lengths: np.
         at = np.minimum(at, len(tokens) - 1)
         own = inputs[at]
         own[:, 0] = marks[k:k + batch]
-        mixed = attend(tables, own)[1]
-        logits = mixed.reshape(-1, WIDTH) @ tables["out"] + tables["last"][own.ravel()]
+        mixed = attend(*(tables[x].take(own, axis=0) for x in ("query", "key", "value")), tables["near"])[1]
+        use = np.flatnonzero(scored)
+        logits = mixed.reshape(-1, WIDTH)[use] @ tables["out"]
+        logits += tables["last"].take(own.ravel()[use], axis=0)
         logits -= logits.max(axis=1, keepdims=True)
-        picked = logits[np.arange(len(logits)), classes[at].ravel()]
-        value = np.where(scored.ravel(), picked - np.log(np.exp(logits).sum(axis=1)), 0).reshape(at.shape).sum(axis=1, dtype=float)
-        np.add.at(out, text[k:k + batch], value)
+        picked = logits[np.arange(len(use)), classes[at.ravel()[use]]]
+        value = picked - np.log(np.exp(logits, out=logits) @ np.ones(CLASSES, np.float32))
+        first, last = text[k], text[k:k + batch][-1] + 1
+        out[first:last] += np.bincount(text[k:k + batch][use // WINDOW] - first, value, last - first)
     return out
 
 
 def gradients(weights: dict[str, np.ndarray], inputs: np.ndarray, classes: np.ndarray, scored: np.ndarray) -> dict[str, np.ndarray]:
     """Gradients of the mean log loss over the scored places of a batch of windows."""
-    flat = inputs.ravel()
+    flat, n = inputs.ravel(), inputs.size
     x = weights["embed"][flat]
-    tables = scoring_tables(weights)
-    share, mixed, q, k, v = attend(tables, inputs)
-    mixed = mixed.reshape(-1, WIDTH)
-    wrong = _exp(mixed @ weights["out"] + tables["last"][flat])
-    wrong /= wrong.sum(axis=1, keepdims=True)
-    wrong[np.arange(len(flat)), classes.ravel()] -= 1
-    wrong *= scored.reshape(-1, 1) / max(1, scored.sum())
-    back = (wrong @ weights["out"].T).reshape(inputs.shape + (WIDTH,))
-    d_share = np.matmul(back, v.transpose(0, 2, 1))
+    into = np.hstack([weights["query"] * WIDTH ** -0.5, weights["key"], weights["value"]])
+    q, k, v = map(np.ascontiguousarray, (x @ into).reshape(*inputs.shape, 3, WIDTH).transpose(2, 0, 1, 3))
+    share, mixed = attend(q, k, v, _near(weights))
+    seen, head = np.hstack([mixed.reshape(n, WIDTH), x]), np.vstack([weights["out"], weights["last"]])
+    wrong = head.T @ seen.T + weights["bias"][:, None]  # classes first: sums and maxima over them are faster this way
+    wrong = np.exp(wrong - wrong.max(axis=0))
+    wrong /= wrong.sum(axis=0)
+    wrong[classes.ravel(), np.arange(n)] -= 1
+    wrong *= (scored.ravel() / max(1, scored.sum())).astype(np.float32)
+    back = (head @ wrong).T
+    d_mixed = np.ascontiguousarray(back[:, :WIDTH]).reshape(mixed.shape)
+    d_share = np.matmul(d_mixed, np.ascontiguousarray(v.transpose(0, 2, 1)))
     d_score = share * (d_share - (share * d_share).sum(axis=2, keepdims=True))
-    d = {"query": np.matmul(d_score, k).reshape(-1, WIDTH) * WIDTH ** -0.5, "key": np.matmul(d_score.transpose(0, 2, 1), q).reshape(-1, WIDTH),
-         "value": np.matmul(share.transpose(0, 2, 1), back).reshape(-1, WIDTH)}
-    d_x = wrong @ weights["last"].T + sum(d[n] @ weights[n].T for n in d)
+    d = np.concatenate([np.matmul(d_score, k), np.matmul(d_score.transpose(0, 2, 1), q), np.matmul(share.transpose(0, 2, 1), d_mixed)], axis=2).reshape(n, -1)
+    d_x = back[:, WIDTH:] + d @ into.T
+    query, key, value = np.hsplit(x.T @ d, 3)
+    out, last = np.vsplit((wrong @ seen).T, 2)
     near = np.bincount(np.abs(_CAUSAL).ravel(), d_score.sum(axis=0).ravel() * (_CAUSAL >= 0).ravel(), WINDOW)
-    embed = np.stack([np.bincount(flat, d_x[:, j], INPUTS) for j in range(WIDTH)], axis=1)
-    return {n: x.T @ d[n] for n in d} | {"out": mixed.T @ wrong, "last": x.T @ wrong, "bias": wrong.sum(axis=0), "near": near, "embed": embed}
+    embed = np.stack([np.bincount(flat, c, INPUTS) for c in np.ascontiguousarray(d_x.T)], axis=1)
+    return {"query": query * WIDTH ** -0.5, "key": key, "value": value, "out": out, "last": last, "bias": wrong.sum(axis=1), "near": near, "embed": embed}
 
 
 class Trainer:
