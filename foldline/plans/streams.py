@@ -1,4 +1,4 @@
-"""Streaming jobs over the given tables: each table file is read as a stream of arrivals."""
+"""Streaming jobs over the given tables: the files of a table are read as a stream of arrivals."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from foldline.session import use_utc, work_path
 from foldline.sources import tables as T
 from foldline.streaming.answers import run_first_seen, run_user_state
+from foldline.streaming.common import table_arrivals
 from foldline.streaming.events import run_game_sessions, run_item_day_counts
 from foldline.streaming.revealed import run_revealed_success, start_from
 
@@ -20,13 +21,13 @@ def _paths(spark, name):
 def answers_stream_state(spark: SparkSession, d: str) -> DataFrame:
     """Per-user answer state kept current as answer files arrive."""
     sink, ckpt = _paths(spark, "answers_stream_state")
-    return run_user_state(spark, d, sink, ckpt, glob="answers.parquet")
+    return run_user_state(spark, table_arrivals(d, "answers"), sink, ckpt, max_files=None)
 
 
 def stream_first_seen_pairs(spark: SparkSession, d: str) -> DataFrame:
     """First meeting of each user with each question or lecture, flagged as answers stream in."""
     sink, ckpt = _paths(spark, "stream_first_seen_pairs")
-    return run_first_seen(spark, d, sink, ckpt, glob="answers.parquet")
+    return run_first_seen(spark, table_arrivals(d, "answers"), sink, ckpt, max_files=None)
 
 
 def stream_revealed_part_success(spark: SparkSession, d: str) -> DataFrame:
@@ -35,21 +36,21 @@ def stream_revealed_part_success(spark: SparkSession, d: str) -> DataFrame:
     log, questions = T.read_table(spark, d, "answers"), T.questions(spark, d)
     half = log.agg(F.percentile_approx("row_id", 0.5)).first()[0]
     start_from(log.filter(F.col("row_id") <= F.lit(half)), questions, path)
-    return run_revealed_success(spark, d, questions, path, glob="answers.parquet")
+    return run_revealed_success(spark, table_arrivals(d, "answers"), questions, path, max_files=None)
 
 
 def browse_stream_item_counts(spark: SparkSession, d: str) -> DataFrame:
     """Per item and day action counts kept current as browse events stream in."""
     use_utc(spark)
     sink, ckpt = _paths(spark, "browse_stream_item_counts")
-    return run_item_day_counts(spark, d, sink, ckpt, glob="browse_events.parquet")
+    return run_item_day_counts(spark, table_arrivals(d, "browse_events"), sink, ckpt, max_files=None)
 
 
 def game_session_stream_summary(spark: SparkSession, d: str) -> DataFrame:
     """One summary row per game session, maintained as telemetry streams in."""
     use_utc(spark)
     sink, ckpt = _paths(spark, "game_session_stream_summary")
-    return run_game_sessions(spark, d, sink, ckpt, glob="game_events.parquet")
+    return run_game_sessions(spark, table_arrivals(d, "game_events"), sink, ckpt, max_files=None)
 
 
 ANSWERS_STREAM_STATE_SQL = """

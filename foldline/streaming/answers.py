@@ -1,97 +1,66 @@
-"""Answer-log streams: per-user state and first-seen flags, correct under any batching."""
+"""Answer-log streams: per-user state and first-seen flags, correct under any batching.
 
-from __future__ import annotations
+Each batch is written as a summary of its own. Summaries add up in any order, so late rows
+need no special care, and a batch that runs again after a restart replaces its own summary.
+"""
 
-from collections.abc import Iterator
+from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
+from foldline.operators.recommend import top_k
 from foldline.sources.tables import ANSWERS_SCHEMA
-from foldline.streaming.common import file_stream, latest_versions, run_available
+from foldline.streaming.common import file_stream, write_summaries
 
 RECENT = 7
 
-USER_STATE_OUT = ("user_id long, version long, n_questions long, n_correct long, n_lectures long, "
-                  "last_timestamp long, recent_outcomes array<tinyint>")
-USER_STATE = ("version long, n_questions long, n_correct long, n_lectures long, last_timestamp long, "
-              "recent_ts array<long>, recent_row array<long>, recent_y array<int>")
-
-
-def _update_user(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    # State of one user: counts, latest time and the latest question rows by (time, row id).
-    if state.exists:
-        version, nq, nc, nl, last, rts, rrow, ry = state.get
-        recent = list(zip(rts, rrow, ry))
-    else:
-        version, nq, nc, nl, last, recent = 0, 0, 0, 0, None, []
-    for pdf in batches:
-        q = pdf[pdf["content_type_id"] == 0]
-        nq += len(q)
-        nc += int((q["answered_correctly"] == 1).sum())
-        nl += int((pdf["content_type_id"] == 1).sum())
-        m = pdf["timestamp"].max()
-        last = int(m) if last is None else max(last, int(m))
-        recent += list(zip(q["timestamp"].astype("int64"), q["row_id"].astype("int64"),
-                           q["answered_correctly"].astype("int64")))
-    recent = sorted((int(a), int(b), int(c)) for a, b, c in recent)[-RECENT:]
-    version += 1
-    state.update((version, nq, nc, nl, last, [r[0] for r in recent], [r[1] for r in recent], [r[2] for r in recent]))
-    yield pd.DataFrame({"user_id": [key[0]], "version": [version], "n_questions": [nq], "n_correct": [nc],
-                        "n_lectures": [nl], "last_timestamp": [last], "recent_outcomes": [[r[2] for r in recent]]})
-
-
-def user_state_stream(events: DataFrame) -> DataFrame:
-    """Per-user answer state from a stream of answer rows (repeated row_ids once)."""
-    return (events.dropDuplicates(["row_id"]).groupBy("user_id")
-                  .applyInPandasWithState(_update_user, USER_STATE_OUT, USER_STATE, "append",
-                                          GroupStateTimeout.NoTimeout))
-
-
-def run_user_state(spark: SparkSession, source_dir: str, sink: str, checkpoint: str, glob: str | None = None,
-                   max_files: int = 1) -> DataFrame:
-    """Apply every available answer file to the user state and return the current table."""
-    run_available(user_state_stream(file_stream(spark, source_dir, ANSWERS_SCHEMA, glob, max_files)), sink, checkpoint)
-    return current_user_state(spark, sink)
+
+def summarise_users(rows: DataFrame) -> DataFrame:
+    """Counts, latest time and the latest question rows of each user in a batch."""
+    question = F.col("content_type_id") == 0
+    counts = rows.groupBy("user_id").agg(
+        F.count_if(question).alias("n_questions"), F.count_if(question & (F.col("answered_correctly") == 1)).alias("n_correct"),
+        F.count_if(F.col("content_type_id") == 1).alias("n_lectures"), F.max("timestamp").alias("last_timestamp"))
+    latest = top_k(rows.filter(question), ["user_id"], [F.col("timestamp").desc(), F.col("row_id").desc()], RECENT)
+    recent = latest.groupBy("user_id").agg(F.collect_list(F.struct("timestamp", "row_id", "answered_correctly")).alias("recent"))
+    return counts.join(recent, "user_id", "left")
 
 
-def current_user_state(spark: SparkSession, sink: str) -> DataFrame:
-    s = latest_versions(spark, sink, ["user_id"])
-    return s.select("user_id", "n_questions", "n_correct", "n_lectures", "last_timestamp", "recent_outcomes")
+def user_state(summaries: DataFrame) -> DataFrame:
+    """The current state of each user from the summaries of all batches."""
+    # A user without questions has no list at all, which collect_list leaves out.
+    recent = F.slice(F.sort_array(F.flatten(F.collect_list("recent")), asc=False), 1, RECENT)
+    return summaries.groupBy("user_id").agg(
+        *[F.sum(c).alias(c) for c in ("n_questions", "n_correct", "n_lectures")], F.max("last_timestamp").alias("last_timestamp"),
+        F.transform(F.reverse(recent), lambda r: r["answered_correctly"]).alias("recent_outcomes"))
+
+
+def run_user_state(spark: SparkSession, source: str, sink: str, checkpoint: str, max_files: int | None = 1) -> DataFrame:
+    """Apply every available answer file to the user state and return the current table."""
+    rows = file_stream(spark, source, ANSWERS_SCHEMA, max_files)
+    return user_state(write_summaries(rows, ["row_id"], summarise_users, sink, checkpoint))
 
 
 # ---------------------------------------------------------------------------
-FIRST_OUT = "row_id long, user_id long, content_id int, first_seen boolean, version long"
-FIRST_STATE = "version long, first_ts long, first_row long"
-
-
-def _update_pair(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    # State of one (user, content) pair: its earliest row by (time, row id).
-    version, first_ts, first_row = state.get if state.exists else (0, None, None)
-    rows = pd.concat(list(batches))
-    version += 1
-    best = rows.sort_values(["timestamp", "row_id"]).iloc[0]
-    out_rows, out_flag = list(rows["row_id"].astype("int64")), []
-    new_first = first_row is None or (int(best["timestamp"]), int(best["row_id"])) < (first_ts, first_row)
-    if new_first:
-        if first_row is not None:
-            out_rows.append(first_row)
-        first_ts, first_row = int(best["timestamp"]), int(best["row_id"])
-    out_flag = [r == first_row for r in out_rows]
-    state.update((version, first_ts, first_row))
-    yield pd.DataFrame({"row_id": out_rows, "user_id": key[0], "content_id": key[1], "first_seen": out_flag,
-                        "version": version})
-
-
-def first_seen_stream(events: DataFrame) -> DataFrame:
-    """First-time flags per (user, content); a late earlier row takes the flag over."""
-    return (events.dropDuplicates(["row_id"]).groupBy("user_id", "content_id")
-                  .applyInPandasWithState(_update_pair, FIRST_OUT, FIRST_STATE, "append", GroupStateTimeout.NoTimeout))
-
-
-def run_first_seen(spark: SparkSession, source_dir: str, sink: str, checkpoint: str, glob: str | None = None,
-                   max_files: int = 1) -> DataFrame:
-    run_available(first_seen_stream(file_stream(spark, source_dir, ANSWERS_SCHEMA, glob, max_files)), sink, checkpoint)
-    return latest_versions(spark, sink, ["row_id"]).select("row_id", "user_id", "content_id", "first_seen")
+def _is_first() -> F.Column:
+    w = Window.partitionBy("user_id", "content_id").orderBy("timestamp", "row_id")
+    return F.row_number().over(w) == 1
+
+
+def flag_first(rows: DataFrame) -> DataFrame:
+    """The rows of a batch, with the earliest of each user and content flagged."""
+    return rows.select("row_id", "user_id", "content_id", "timestamp", _is_first().alias("first_seen"))
+
+
+def first_seen(flagged: DataFrame) -> DataFrame:
+    """Flags over all batches: of the firsts of each batch, only the earliest keeps its flag."""
+    cols = ["row_id", "user_id", "content_id"]
+    firsts = flagged.filter("first_seen").select(*cols, _is_first().alias("first_seen"))
+    return firsts.unionByName(flagged.filter("not first_seen").select(*cols, "first_seen"))
+
+
+def run_first_seen(spark: SparkSession, source: str, sink: str, checkpoint: str, max_files: int | None = 1) -> DataFrame:
+    """Flag every available answer row and return the current flags; a late earlier row takes the flag over."""
+    rows = file_stream(spark, source, ANSWERS_SCHEMA, max_files)
+    return first_seen(write_summaries(rows, ["row_id"], flag_first, sink, checkpoint))

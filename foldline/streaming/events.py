@@ -1,103 +1,57 @@
-"""Browsing and game telemetry streams."""
+"""Browsing and game telemetry streams. Each batch is written as a summary, and summaries add up in any order."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from foldline.functions.columns import canonical_action, epoch_ms_to_day
 from foldline.sources.tables import BROWSE_SCHEMA
-from foldline.streaming.common import file_stream, latest_versions, run_available
-
-TRIPLE_OUT = "aid long, day date, version long, n_clicks long, n_carts long, n_orders long, session_new long"
-TRIPLE_STATE = "version long"
+from foldline.streaming.common import file_stream, write_summaries
 
+COUNTS = {"n_clicks": "clicks", "n_carts": "carts", "n_orders": "orders"}
 
-def _update_triple(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    # One (item, day, session): emit the new actions, and whether the session is new for the item-day.
-    rows = pd.concat(list(batches))
-    seen = state.exists
-    version = (state.get[0] if seen else 0) + 1
-    state.update((version,))
-    t = rows["type"]
-    yield pd.DataFrame({"aid": [key[0]], "day": [key[1]], "version": [version],
-                        "n_clicks": [int((t == "clicks").sum())], "n_carts": [int((t == "carts").sum())],
-                        "n_orders": [int((t == "orders").sum())], "session_new": [0 if seen else 1]})
 
+def count_actions(events: DataFrame) -> DataFrame:
+    """Actions of a batch per item, day and session."""
+    return (events.groupBy("aid", epoch_ms_to_day("ts").alias("day"), "session")
+                  .agg(*[F.count_if(F.col("type") == t).alias(c) for c, t in COUNTS.items()]))
 
-def item_day_stream(events: DataFrame) -> DataFrame:
-    """New action counts per (item, day, session) from a stream of raw browse events."""
-    clean = (events.withColumn("type", canonical_action("type")).filter(F.col("type").isNotNull())
-                   .dropDuplicates(["session", "aid", "ts", "type"])
-                   .withColumn("day", epoch_ms_to_day("ts")))
-    return (clean.groupBy("aid", "day", "session")
-                 .applyInPandasWithState(_update_triple, TRIPLE_OUT, TRIPLE_STATE, "append",
-                                         GroupStateTimeout.NoTimeout))
 
-
-def run_item_day_counts(spark: SparkSession, source_dir: str, sink: str, checkpoint: str, glob: str | None = None,
-                        max_files: int = 1) -> DataFrame:
+def run_item_day_counts(spark: SparkSession, source: str, sink: str, checkpoint: str, max_files: int | None = 1) -> DataFrame:
     """Apply available browse files; return per item and day counts and distinct sessions.
 
-    The sink holds additive changes, so the current table is their sum; late
-    events add to the day they belong to.
+    Late events add to the day they belong to.
     """
-    run_available(item_day_stream(file_stream(spark, source_dir, BROWSE_SCHEMA, glob, max_files)), sink, checkpoint)
-    log = spark.read.parquet(sink)
-    return log.groupBy("aid", "day").agg(F.sum("n_clicks").alias("n_clicks"), F.sum("n_carts").alias("n_carts"),
-                                         F.sum("n_orders").alias("n_orders"), F.sum("session_new").alias("n_sessions"))
+    events = file_stream(spark, source, BROWSE_SCHEMA, max_files)
+    clean = events.withColumn("type", canonical_action("type")).filter(F.col("type").isNotNull())
+    sums = [F.sum(c).alias(c) for c in COUNTS]
+    return (write_summaries(clean, ["session", "aid", "ts", "type"], count_actions, sink, checkpoint)
+            .groupBy("aid", "day", "session").agg(*sums)
+            .groupBy("aid", "day").agg(*sums, F.count(F.lit(1)).alias("n_sessions")))
 
 
 # ---------------------------------------------------------------------------
 GAME_SCHEMA = ("event_id string, game_session string, timestamp timestamp, event_data string, "
                "installation_id string, event_count int, event_code int, game_time long, title string, "
                "type string, world string")
-SESSION_OUT = ("game_session string, version long, installation_id string, title string, start timestamp, "
-               "n_events long, duration_ms long, n_attempts long, n_correct long")
-SESSION_STATE = ("version long, installation_id string, title string, start timestamp, first_count int, "
-                 "n_events long, duration_ms long, n_attempts long, n_correct long")
-
 
-def _update_session(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    # One game session: size, duration, attempts, and the title of its earliest event.
-    if state.exists:
-        version, inst, title, start, first_count, n, dur, na, nc = state.get
-        start = pd.Timestamp(start)
-    else:
-        version, inst, title, start, first_count, n, dur, na, nc = 0, None, None, None, None, 0, None, 0, 0
-    for pdf in batches:
-        n += len(pdf)
-        m = int(pdf["game_time"].max())
-        dur = m if dur is None else max(dur, m)
-        na += int(pdf["_att"].sum())
-        nc += int((pdf["_att"].astype(bool) & pdf["_correct"].eq(True)).sum())
-        first = pdf.sort_values(["timestamp", "event_count"]).iloc[0]
-        ft = pd.Timestamp(first["timestamp"])
-        if start is None or (ft, int(first["event_count"])) < (start, first_count):
-            start, first_count, title = ft, int(first["event_count"]), first["title"]
-        inst = inst or first["installation_id"]
-    version += 1
-    state.update((version, inst, title, start.to_pydatetime(), first_count, n, dur, na, nc))
-    yield pd.DataFrame({"game_session": [key[0]], "version": [version], "installation_id": [inst], "title": [title],
-                        "start": [start], "n_events": [n], "duration_ms": [dur], "n_attempts": [na],
-                        "n_correct": [nc]})
 
-
-def game_session_stream(events: DataFrame) -> DataFrame:
-    """Per-session summaries from a stream of game events (copies once)."""
+def summarise_sessions(events: DataFrame) -> DataFrame:
+    """Size, duration, attempts and the earliest event of each game session in a batch."""
     code = F.when(F.col("title").startswith("Owl Ruler"), F.lit(4110)).otherwise(F.lit(4100))
-    ev = (events.dropDuplicates(["game_session", "event_count"])
-                .withColumn("_att", (F.col("type") == "Assessment") & (F.col("event_code") == code))
-                .withColumn("_correct", F.from_json("event_data", "correct boolean")["correct"]))
-    return ev.groupBy("game_session").applyInPandasWithState(_update_session, SESSION_OUT, SESSION_STATE, "append",
-                                                             GroupStateTimeout.NoTimeout)
-
-
-def run_game_sessions(spark: SparkSession, source_dir: str, sink: str, checkpoint: str, glob: str | None = None,
-                      max_files: int = 1) -> DataFrame:
-    run_available(game_session_stream(file_stream(spark, source_dir, GAME_SCHEMA, glob, max_files)), sink, checkpoint)
-    return latest_versions(spark, sink, ["game_session"])
+    attempt = (F.col("type") == "Assessment") & (F.col("event_code") == code)
+    correct = F.from_json("event_data", "correct boolean")["correct"]
+    return events.groupBy("game_session").agg(
+        F.min(F.struct("timestamp", "event_count", "title", "installation_id")).alias("first"), F.count(F.lit(1)).alias("n_events"),
+        F.max("game_time").alias("duration_ms"), F.count_if(attempt).alias("n_attempts"), F.count_if(attempt & correct).alias("n_correct"))
+
+
+def run_game_sessions(spark: SparkSession, source: str, sink: str, checkpoint: str, max_files: int | None = 1) -> DataFrame:
+    """Apply available telemetry files (copies of an event once); return one summary row per game session."""
+    events = file_stream(spark, source, GAME_SCHEMA, max_files)
+    both = write_summaries(events, ["game_session", "event_count"], summarise_sessions, sink, checkpoint).groupBy("game_session").agg(
+        F.min("first").alias("first"), F.sum("n_events").alias("n_events"), F.max("duration_ms").alias("duration_ms"),
+        F.sum("n_attempts").alias("n_attempts"), F.sum("n_correct").alias("n_correct"))
+    return both.select("game_session", "first.installation_id", "first.title", F.col("first.timestamp").alias("start"), "n_events",
+                       "duration_ms", "n_attempts", "n_correct")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldline.sources.tables import ANSWERS_SCHEMA
-from foldline.streaming.common import file_stream
+from foldline.streaming.common import file_stream, run_batches
 
 KEY = ["user_id", "part"]
 
@@ -42,8 +42,8 @@ def start_from(history: DataFrame, questions: DataFrame, path: str) -> None:
     summarise(history, questions).write.mode("overwrite").parquet(f"{path}/state/batch=-1")
 
 
-def run_revealed_success(spark: SparkSession, source_dir: str, questions: DataFrame, path: str, glob: str | None = None,
-                         max_files: int = 1) -> DataFrame:
+def run_revealed_success(spark: SparkSession, source: str, questions: DataFrame, path: str,
+                         max_files: int | None = 1) -> DataFrame:
     """Apply all answer files that have arrived and return the current success per user and part."""
     known = spark.read.parquet(f"{path}/known")
 
@@ -51,8 +51,7 @@ def run_revealed_success(spark: SparkSession, source_dir: str, questions: DataFr
         new = batch.join(known, "row_id", "left_anti")
         summarise(new, questions).write.mode("overwrite").parquet(f"{path}/state/batch={number}")
 
-    rows = file_stream(spark, source_dir, ANSWERS_SCHEMA, glob, max_files).dropDuplicates(["row_id"])
-    rows.writeStream.foreachBatch(apply).option("checkpointLocation", f"{path}/checkpoint").trigger(availableNow=True).start().awaitTermination()
+    run_batches(file_stream(spark, source, ANSWERS_SCHEMA, max_files), ["row_id"], apply, f"{path}/checkpoint")
     return revealed_success(spark.read.parquet(f"{path}/state"))
 
 

@@ -5,6 +5,7 @@ import tempfile
 
 import pandas as pd
 
+from foldline.plans import streams
 from foldline.streaming.answers import run_first_seen, run_user_state
 from foldline.streaming.events import run_item_day_counts
 from foldline.streaming import scoring
@@ -139,3 +140,26 @@ def test_scores_use_only_what_earlier_bundles_revealed(spark):
             got = scoring.run_scoring(spark, src, _score, base)
         rows = got.collect()
         assert {r[0]: tuple(r)[1:] for r in rows} == want and len(rows) == len(want)
+
+
+def _file_and_shards(spark, job, name, df):
+    # The job's rows for the same table as one file and as a folder of two files.
+    got = []
+    for cuts in ([0, len(df)], [0, len(df) // 2, len(df)]):
+        d = tempfile.mkdtemp(prefix="stream-")
+        spark.createDataFrame([(c, 1) for c in range(11, 19)], "question_id int, part int").write.parquet(f"{d}/questions.parquet")
+        folder = d
+        if len(cuts) > 2:
+            folder = f"{d}/{name}.parquet"
+            os.mkdir(folder)
+        for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
+            file = f"part-{i}.parquet" if len(cuts) > 2 else f"{name}.parquet"
+            _write(df[a:b], folder, file) if name == "answers" else df[a:b].to_parquet(f"{folder}/{file}", index=False, coerce_timestamps="us")
+        got.append(sorted(map(str, job(spark, d).collect())))
+    assert got[0] == got[1]
+    return len(got[1])
+
+
+def test_answer_streams_read_a_folder_of_shards(spark):
+    assert _file_and_shards(spark, streams.answers_stream_state, "answers", _answers()) == 2
+    assert _file_and_shards(spark, streams.stream_revealed_part_success, "answers", _answers()) == 2
