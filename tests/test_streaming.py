@@ -163,3 +163,10 @@ def _file_and_shards(spark, job, name, df):
 def test_answer_streams_read_a_folder_of_shards(spark):
     assert _file_and_shards(spark, streams.answers_stream_state, "answers", _answers()) == 2
     assert _file_and_shards(spark, streams.stream_revealed_part_success, "answers", _answers()) == 2
+
+
+def test_browse_streams_read_a_folder_of_shards(spark):
+    # Made-up browse events.
+    ev = pd.DataFrame([(1, 5, 1_000, "clicks"), (1, 5, 2_000, "carts"), (2, 5, 3_000, "click"), (2, 6, 86_400_500, "orders")],
+                      columns=["session", "aid", "ts", "type"])
+    assert _file_and_shards(spark, streams.browse_stream_item_counts, "browse_events", ev) == 2
