@@ -170,3 +170,12 @@ def test_browse_streams_read_a_folder_of_shards(spark):
     ev = pd.DataFrame([(1, 5, 1_000, "clicks"), (1, 5, 2_000, "carts"), (2, 5, 3_000, "click"), (2, 6, 86_400_500, "orders")],
                       columns=["session", "aid", "ts", "type"])
     assert _file_and_shards(spark, streams.browse_stream_item_counts, "browse_events", ev) == 2
+
+
+def test_game_streams_read_a_folder_of_shards(spark):
+    # Made-up telemetry: two sessions, one with a right attempt and a repeated event.
+    rows = [("s1", 1, 2000, "{}"), ("s1", 2, 4100, '{"correct": true}'), ("s2", 1, 2000, "{}"), ("s1", 2, 4100, '{"correct": true}')]
+    ev = pd.DataFrame(rows, columns=["game_session", "event_count", "event_code", "event_data"])
+    ev = ev.assign(event_id="e", timestamp=pd.Timestamp("2026-01-01"), installation_id="i", game_time=5, title="Cart", type="Assessment", world="W")
+    ev = ev.astype({"event_count": "int32", "event_code": "int32"})
+    assert _file_and_shards(spark, streams.game_session_stream_summary, "game_events", ev) == 2
