@@ -179,3 +179,7 @@ def test_game_streams_read_a_folder_of_shards(spark):
     ev = ev.assign(event_id="e", timestamp=pd.Timestamp("2026-01-01"), installation_id="i", game_time=5, title="Cart", type="Assessment", world="W")
     ev = ev.astype({"event_count": "int32", "event_code": "int32"})
     assert _file_and_shards(spark, streams.game_session_stream_summary, "game_events", ev) == 2
+
+
+def test_first_seen_stream_reads_a_folder_of_shards(spark):
+    assert _file_and_shards(spark, streams.stream_first_seen_pairs, "answers", _answers()) == 13
