@@ -60,52 +60,62 @@ def path_length(df: DataFrame, route: str, order: str, x: str, y: str, closed: b
     return total.drop("_a", "_b")
 
 
-def _clip(poly: np.ndarray, a: np.ndarray, c: float) -> np.ndarray:
-    """Clip a convex polygon to the half-plane a . p <= c."""
-    if len(poly) == 0:
-        return poly
-    out = []
-    for i in range(len(poly)):
-        p, q = poly[i], poly[(i + 1) % len(poly)]
-        fp, fq = a @ p - c, a @ q - c
-        if fp <= 0:
-            out.append(p)
-        if fp * fq < 0:
-            out.append(p + (q - p) * (fp / (fp - fq)))
-    return np.array(out)
-
-
-def _areas(box: float):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        # One frame: each member's Voronoi cell as the intersection of bisector half-planes.
-        pts = pdf[["x", "y"]].to_numpy(dtype="float64")
-        centre = pts.mean(axis=0)
-        big = box
-        square = centre + np.array([[-big, -big], [big, -big], [big, big], [-big, big]])
-        areas = []
-        for i, p in enumerate(pts):
-            poly = square
-            for j, q in enumerate(pts):
-                if i != j:
-                    poly = _clip(poly, q - p, (q @ q - p @ p) / 2)
-            if len(poly) < 3:
-                areas.append(0.0)
-                continue
-            touches = np.any(np.isclose(np.abs(poly - centre), big, rtol=0, atol=1e-6 * big))
-            xs, ys = poly[:, 0], poly[:, 1]
-            area = 0.5 * abs(np.dot(xs, np.roll(ys, -1)) - np.dot(ys, np.roll(xs, -1)))
-            areas.append(None if touches else area)
-        return pd.DataFrame({"frame": pdf["frame"].to_numpy(), "member": pdf["member"].to_numpy(), "area": areas})
+def _cell_areas(pts: np.ndarray, box: float) -> np.ndarray:
+    """Voronoi cell areas for frames of equal size, ``pts`` being (frames, members, 2); NaN if a cell has no bound.
+
+    The bisector between a member and each other one is cut by all other bisectors. What is
+    left is an edge of the cell, and it spans a triangle with the member.
+    """
+    n, m, _ = pts.shape
+    centre = pts.mean(axis=1)
+    same = (pts[:, :, None] == pts[:, None]).all(axis=3)
+    first = same.argmax(axis=2) == np.arange(m)  # members at one place share a cell and give one edge
+    out = np.empty((n, m))
+    with np.errstate(divide="ignore", invalid="ignore"):
+        for i in range(m):
+            to = pts - pts[:, i:i + 1]  # from this member to the others
+            half = (to ** 2).sum(axis=2) / 2
+            along = np.stack([-to[:, :, 1], to[:, :, 0]], axis=2)
+            # A point of edge j is to_j / 2 + t * along_j; bisector k allows those with t * slope <= room.
+            slope = along @ to.transpose(0, 2, 1)
+            room = half[:, None, :] - (to @ to.transpose(0, 2, 1)) / 2
+            t, far = room / slope, 4 * box / np.sqrt(2 * half)
+            other = ~same[:, i][:, None, :] & ~same
+            high = np.minimum(np.where(other & (slope > 0), t, np.inf).min(axis=2), far)
+            low = np.maximum(np.where(other & (slope < 0), t, -np.inf).max(axis=2), -far)
+            shut = (other & (slope == 0) & (room < 0)).any(axis=2)
+            edge = first & ~same[:, i] & ~shut & (high > low)
+            area = np.where(edge, (high - low) * half / 2, 0).sum(axis=1)
+            ends = [pts[:, i:i + 1] + to / 2 + along * v[:, :, None] - centre[:, None] for v in (low, high)]
+            inside = np.logical_and(*[(np.abs(v) < box * (1 - 1e-6)).all(axis=2) for v in ends])
+            out[:, i] = np.where((inside | ~edge).all(axis=1) & edge.any(axis=1), area, np.nan)
+    return out
+
+
+def _areas(box: float, budget: int = 1_000_000):
+    def run(xs: pd.Series, ys: pd.Series) -> pd.Series:
+        # Frames with equally many members are worked on together, ``budget`` pairs of edges at a time.
+        sizes, out = xs.map(len).to_numpy(), [None] * len(xs)
+        for m in np.unique(sizes):
+            at, step = np.flatnonzero(sizes == m), max(1, budget // int(m) ** 2)
+            for rows in (at[k:k + step] for k in range(0, len(at), step)):
+                pts = np.stack([np.stack(xs.iloc[rows].to_list()), np.stack(ys.iloc[rows].to_list())], axis=2)
+                for r, a in zip(rows, _cell_areas(pts, box)):
+                    out[r] = a
+        return pd.Series(out)
     return run
 
 
 def controlled_area(df: DataFrame, frame: str, member: str, x: str, y: str, box: float = 1e6) -> DataFrame:
     """Area of each member's Voronoi cell in every frame; NULL when the cell is unbounded.
 
-    A frame holds a bounded number of members, so each frame is one grouped
-    pandas step that clips a large square by the bisectors with every other
-    member; a cell still touching the square is unbounded.
+    A frame holds a bounded number of members and is one row here; a task works on many
+    frames at once. A cell that reaches further than ``box`` from the middle counts as unbounded.
     """
     pts = df.select(F.col(frame).cast("string").alias("frame"), F.col(member).cast("string").alias("member"),
                     F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"))
-    return pts.groupBy("frame").applyInPandas(_areas(box), "frame string, member string, area double")
+    frames = pts.groupBy("frame").agg(F.collect_list(F.struct("member", "x", "y")).alias("p"))
+    area = F.pandas_udf(_areas(box), "array<double>")(F.col("p.x"), F.col("p.y"))
+    each = frames.select("frame", F.col("p.member").alias("member"), area.alias("area"))
+    each = each.select("frame", F.explode(F.arrays_zip("member", "area")).alias("c"))
+    return each.select("frame", "c.member", F.nanvl("c.area", F.lit(None).cast("double")).alias("area"))
