@@ -22,3 +22,10 @@ def test_squares_and_copies_have_the_same_inner_area(spark):
     got = area.toPandas()
     inner = got.member.astype(int).isin([i for i, (x, y) in enumerate(at) if 0 < x < 4 and 0 < y < 4])
     assert len(got) == len(rows) and np.allclose(got.area[inner], 1) and got.area[~inner].isna().all()
+
+
+@pytest.mark.parametrize("job", [
+    browsing.session_neighbor_candidates,
+])
+def test_session_candidates_need_no_python_call_for_each_session(spark, tables, job):
+    assert "FlatMapGroups" not in _plan(job(spark, tables))
