@@ -27,6 +27,7 @@ def test_squares_and_copies_have_the_same_inner_area(spark):
 @pytest.mark.parametrize("job", [
     browsing.session_neighbor_candidates,
     browsing.merge_session_candidates,
+    browsing.label_and_sample_candidates,
 ])
 def test_session_candidates_need_no_python_call_for_each_session(spark, tables, job):
     assert "FlatMapGroups" not in _plan(job(spark, tables))
