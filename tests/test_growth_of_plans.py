@@ -31,3 +31,8 @@ def test_squares_and_copies_have_the_same_inner_area(spark):
 ])
 def test_session_candidates_need_no_python_call_for_each_session(spark, tables, job):
     assert "FlatMapGroups" not in _plan(job(spark, tables))
+
+
+def test_the_last_day_is_summed_without_a_sliding_frame(spark, tables):
+    # A frame with two moving ends adds up all of a busy user's day again for every row.
+    assert "RangeFrame, -86400000" not in _plan(tutoring.trailing_day_rate(spark, tables))
