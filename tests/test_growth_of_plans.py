@@ -24,6 +24,11 @@ def test_squares_and_copies_have_the_same_inner_area(spark):
     assert len(got) == len(rows) and np.allclose(got.area[inner], 1) and got.area[~inner].isna().all()
 
 
+def test_the_last_day_is_summed_without_a_sliding_frame(spark, tables):
+    # A frame with two moving ends adds up all of a busy user's day again for every row.
+    assert "RangeFrame, -86400000" not in _plan(tutoring.trailing_day_rate(spark, tables))
+
+
 @pytest.mark.parametrize("job", [
     browsing.session_neighbor_candidates,
     browsing.merge_session_candidates,
@@ -33,14 +38,14 @@ def test_session_candidates_need_no_python_call_for_each_session(spark, tables,
     assert "FlatMapGroups" not in _plan(job(spark, tables))
 
 
-def test_the_last_day_is_summed_without_a_sliding_frame(spark, tables):
-    # A frame with two moving ends adds up all of a busy user's day again for every row.
-    assert "RangeFrame, -86400000" not in _plan(tutoring.trailing_day_rate(spark, tables))
-
-
 def test_items_met_together_are_counted_once_for_each_pair(spark):
     # Made-up events: two sessions with the same three items.
     e = spark.createDataFrame([(s, a, a * 1000) for s in (1, 2) for a in (3, 4, 5)], "session long, aid long, ts long")
     pairs = browsing.covisitation(e)
     assert "least(aid" in _plan(pairs)
     assert sorted((r.aid, r.partner, r.weight) for r in pairs.collect()) == [(a, b, 2) for a in (3, 4, 5) for b in (3, 4, 5) if a != b]
+
+
+def test_answers_are_dealt_out_before_copies_are_dropped(spark, tables):
+    plan = _plan(T.answers(spark, tables)).split("== Physical Plan ==")[1]
+    assert plan.index("Exchange hashpartitioning(row_id") > plan.rindex("Aggregate(keys=[row_id")
