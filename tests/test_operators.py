@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from foldline.operators.geometry import controlled_area, path_length
 from foldline.operators.prefix import exact_threshold_from_top, ordered_prefix
-from foldline.operators.recommend import basket_neighbors, user_cf
+from foldline.operators import recommend
+from foldline.operators.recommend import basket_neighbors, nearest_sets, user_cf
 from foldline.operators.splits import balanced_group_folds, stratified_kfold
 from foldline.operators.tables import dedupe, join_asof
 from foldline.operators.vectors import best_products, cosine_neighbors
@@ -161,3 +162,13 @@ def test_question_rates_never_see_the_users_own_answers(spark):
     before = rate(rows, 7)
     assert before == rate(flipped, 7) and all(v is not None for v in before.values())
     assert rate(rows, 8) != rate(flipped, 8) or rate(rows, 9) != rate(flipped, 9)
+
+
+def test_shoppers_with_one_basket_are_searched_once(spark, monkeypatch):
+    # Made-up baskets: 60 users share two baskets, so only two sets need neighbours.
+    searched = []
+    monkeypatch.setattr(recommend, "nearest_sets", lambda sets, n: searched.append(sets.count()) or nearest_sets(sets, n))
+    df = spark.createDataFrame([(f"u{u:02d}", i) for u in range(60) for i in (("a", "b") if u % 2 else ("b", "c"))], "u string, i string")
+    got = {(r["u"], r["rank"]): (r["i"], r["score"]) for r in user_cf(df, "u", "i", neighbors=20, k=2).collect()}
+    assert searched == [2]
+    assert got == {(f"u{u:02d}", k): ((("a", "b") if u % 2 else ("b", "c"))[k - 1], 21.0) for u in range(60) for k in (1, 2)}
