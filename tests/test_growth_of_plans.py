@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from foldline.operators.geometry import controlled_area
-from foldline.plans import browsing, tutoring
+from foldline.plans import browsing, fashion, tutoring
 from foldline.sources import tables as T
 
 
@@ -49,3 +49,7 @@ def test_items_met_together_are_counted_once_for_each_pair(spark):
 def test_answers_are_dealt_out_before_copies_are_dropped(spark, tables):
     plan = _plan(T.answers(spark, tables)).split("== Physical Plan ==")[1]
     assert plan.index("Exchange hashpartitioning(row_id") > plan.rindex("Aggregate(keys=[row_id")
+
+
+def test_collaborative_lists_are_worked_out_once_for_fusion(spark, tables):
+    assert any("collaborative-lists" in f for f in fashion.fuse_recommendation_lists(spark, tables).inputFiles())
