@@ -7,6 +7,7 @@ import pytest
 from pyspark.ml.classification import DecisionTreeClassifier
 
 from foldline.operators.forecasts import fit_leaf_forecast, forecast_cdf
+from foldline.operators.models import cross_fit
 from foldline.operators.selection import draw_settings, eliminate_features, search_settings
 from foldline.operators.splits import deal_groups
 
@@ -46,6 +47,18 @@ def test_least_important_features_go_first(cases):
     assert dropped[0].auc == pytest.approx(dropped[1].auc) and dropped[1].auc > dropped[2].auc > 0.7
 
 
+def test_fits_start_no_more_tasks_than_the_rows_need(cases):
+    met = []
+
+    class Watched(DecisionTreeClassifier):
+        def _fit(self, dataset):
+            met.append(dataset._jdf.rdd().getNumPartitions())
+            return super()._fit(dataset)
+
+    oof, _ = cross_fit(cases.repartition(16), "id", ["strong", "weak"], "y", "fold", lambda: Watched(labelCol="y"))
+    assert met == [1, 1, 1] and oof.count() == 600
+
+
 def test_groups_stay_whole_and_folds_even(spark):
     rows = spark.createDataFrame([(g, k) for g in range(13) for k in range(g + 1)], "g int, k int")
     folds = {(r["g"], r["fold"]) for r in deal_groups(rows, "g", 5).collect()}
