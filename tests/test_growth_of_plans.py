@@ -3,9 +3,10 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import GBTClassifier
 
 from foldline.operators.geometry import controlled_area
-from foldline.plans import browsing, fashion, tutoring
+from foldline.plans import browsing, browsing_rank, fashion, tutoring
 from foldline.sources import tables as T
 
 
@@ -53,3 +54,17 @@ def test_answers_are_dealt_out_before_copies_are_dropped(spark, tables):
 
 def test_collaborative_lists_are_worked_out_once_for_fusion(spark, tables):
     assert any("collaborative-lists" in f for f in fashion.fuse_recommendation_lists(spark, tables).inputFiles())
+
+
+def test_session_rankers_read_rows_prepared_once(spark, tables, monkeypatch):
+    # A fit reads its rows several times; a join behind them would run again each time.
+    plans = []
+
+    class Watched(GBTClassifier):
+        def _fit(self, dataset):
+            plans.append(_plan(dataset))
+            return super()._fit(dataset)
+
+    monkeypatch.setattr(browsing_rank, "GBTClassifier", Watched)
+    browsing_rank.session_rerank_top20(spark, tables)
+    assert len(plans) == 3 and not any("Join" in p for p in plans)
