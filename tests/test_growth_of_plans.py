@@ -6,6 +6,7 @@ import pytest
 from pyspark.ml.classification import GBTClassifier
 
 from foldline.operators.geometry import controlled_area
+from foldline.operators.vectors import cosine_neighbors
 from foldline.plans import browsing, browsing_rank, fashion, tutoring
 from foldline.sources import tables as T
 
@@ -68,3 +69,19 @@ def test_session_rankers_read_rows_prepared_once(spark, tables, monkeypatch):
     monkeypatch.setattr(browsing_rank, "GBTClassifier", Watched)
     browsing_rank.session_rerank_top20(spark, tables)
     assert len(plans) == 3 and not any("Join" in p for p in plans)
+
+
+def test_neighbours_are_exact_within_and_across_blocks(spark):
+    # Made-up vectors with many equal ones.
+    rng = np.random.default_rng(3)
+    made = rng.integers(-2, 3, (3000, 4)).astype(float)
+    made[:, 0] = 1.0
+    df = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(made)], "id long, v array<double>")
+    unit = made / np.linalg.norm(made, axis=1)[:, None]
+    assert "FlatMapGroupsInArrow" in _plan(cosine_neighbors(df, "id", "v"))  # vectors reach Python as one matrix, not one object each
+    for blocks in ({}, {"block_rows": 700}):
+        rows = cosine_neighbors(df, "id", "v", k=3, **blocks).collect()
+        assert len(rows) == 9000 and all(r.vec_id != r.neighbor for r in rows)
+        for r in rows[::97]:
+            others = np.delete(unit @ unit[r.vec_id], r.vec_id)
+            assert r.cosine == pytest.approx(np.sort(others)[-r["rank"]])
