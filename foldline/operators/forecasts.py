@@ -10,15 +10,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-import numpy as np
-import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
 
 from foldline.operators.models import assemble, fill_missing
 
@@ -65,12 +62,15 @@ def fit_leaf_forecast(df: DataFrame, features: Sequence[str], label: str, lowest
     return LeafForecast(model, value_shares(counted, ["tree", "leaf"], label, lowest, size, everything, weight))
 
 
-@F.pandas_udf(ArrayType(DoubleType()))
-def accumulate(share: pd.Series, last: pd.Series) -> pd.Series:
-    """Running sums that never fall or exceed 1, and are 1 from the place ``last`` on."""
-    total = np.minimum(np.cumsum(np.stack(share), axis=1), 1.0)
-    total[np.arange(total.shape[1]) >= last.to_numpy()[:, None]] = 1.0
-    return pd.Series(list(total))
+def accumulate(share: Column, last: Column) -> Column:
+    """Running sums that never exceed 1, and are 1 from the place ``last`` on."""
+    def add(done: Column, x: Column) -> Column:
+        total = done["total"] + x
+        return F.struct(total.alias("total"), F.array_append(done["sums"], total).alias("sums"))
+
+    begin = F.struct(F.lit(0.0).alias("total"), F.array().cast("array<double>").alias("sums"))
+    sums = F.aggregate(share, begin, add, lambda done: done["sums"])
+    return F.transform(sums, lambda x, i: F.when(i >= last, 1.0).otherwise(F.least(x, F.lit(1.0))))
 
 
 def forecast_cdf(forecast: LeafForecast, df: DataFrame, key: str, features: Sequence[str], last: str) -> DataFrame:

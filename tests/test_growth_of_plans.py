@@ -4,7 +4,9 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml.classification import GBTClassifier
+from pyspark.sql import functions as F
 
+from foldline.operators.forecasts import accumulate
 from foldline.operators.geometry import controlled_area
 from foldline.operators.vectors import cosine_neighbors
 from foldline.plans import browsing, browsing_rank, fashion, tutoring
@@ -85,3 +87,11 @@ def test_neighbours_are_exact_within_and_across_blocks(spark):
         for r in rows[::97]:
             others = np.delete(unit @ unit[r.vec_id], r.vec_id)
             assert r.cosine == pytest.approx(np.sort(others)[-r["rank"]])
+
+
+def test_forecasts_are_summed_up_without_python(spark):
+    # Made-up shares of four values; the third row can't reach the last two.
+    rows = spark.createDataFrame([([0.5, 0.25, 0.25, 0.0], 4), ([0.5, 0.5, 0.5, 0.0], 4), ([0.25, 0.25, 0.25, 0.25], 2)], "share array<double>, last int")
+    summed = rows.select(accumulate(F.col("share"), F.col("last")).alias("cdf"))
+    assert "Python" not in _plan(summed)
+    assert [r.cdf for r in summed.collect()] == [[0.5, 0.75, 1.0, 1.0], [0.5, 1.0, 1.0, 1.0], [0.25, 0.5, 1.0, 1.0]]
