@@ -10,8 +10,11 @@ only in proportion to the number of baskets.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,7 +42,7 @@ def _parts(rows: pa.Table, key: str) -> dict[int, np.ndarray]:
     """The block of each value of ``key``, turned if its rows are marked as flipped."""
     out = {}
     for value in rows[key].unique().to_pylist():
-        own = rows.filter(pa.compute.equal(rows[key], value))
+        own = rows.filter(pc.equal(rows[key], value))
         out[value] = _joined(own).T if own["flipped"][0].as_py() else _joined(own)
     return out
 
@@ -54,32 +57,38 @@ def number_items(baskets: DataFrame, item: str, block: int) -> tuple[DataFrame,
     return placed, [held.get(k, 0) for k in range(blocks)]
 
 
-def _shared_counts(placed: DataFrame, user: str, sizes: list[int], shard_rows: int) -> DataFrame:
-    """``i, j, a, b, n``: how many baskets hold both item a of block i and item b of block j, for i <= j."""
-    shards = max(1, -(-placed.count() // shard_rows))
-
-    def count(rows: pa.Table) -> pa.Table:
-        block, pos = rows["block"].to_numpy(), rows["pos"].to_numpy()
-        _, who = np.unique(rows[user].to_numpy(zero_copy_only=False), return_inverse=True)
-        held = {}
-        for k in np.unique(block).tolist():
-            own = block == k
-            held[k] = np.zeros((who.max() + 1, sizes[k]), "float32")
-            held[k][who[own], pos[own]] = 1
-        out = [[], [], [], [], []]
-        for i in held:
-            for j in held:
-                if i <= j:
-                    shared = held[i].T @ held[j]
-                    a, b = np.nonzero(shared)
-                    for column, values in zip(out, (np.full(len(a), i), np.full(len(a), j), a, b, shared[a, b])):
-                        column.append(values)
-        kinds = ["int32", "int32", "int32", "int32", "int64"]
-        return pa.table([np.concatenate(c).astype(t) for c, t in zip(out, kinds)], names=["i", "j", "a", "b", "n"])
-
-    sharded = placed.select(F.pmod(F.xxhash64(user), F.lit(shards)).alias("shard"), user, "block", "pos")
-    parts = sharded.groupBy("shard").applyInArrow(count, "i int, j int, a int, b int, n long")
-    return parts.groupBy("i", "j", "a", "b").agg(F.sum("n").alias("n"))
+def _places(baskets: DataFrame, items: DataFrame, user: str, item: str, sizes: list[int]) -> DataFrame:
+    """``user, places``: each basket as one row with its items' places in the whole matrix."""
+    starts = F.array(*[F.lit(int(n)) for n in np.cumsum([0, *sizes])])
+    return baskets.join(items, item).groupBy(user).agg(F.collect_list(F.get(starts, F.col("block")) + F.col("pos")).alias("places"))
+
+
+def _shared_counts(held: DataFrame, sizes: list[int], shard_rows: int, pairs_at_once: int = 2_000_000) -> DataFrame:
+    """How many baskets of each shard hold both of two items, as blocks ``i, j, a, m`` with i <= j.
+
+    A task holds its baskets and the counts of one block of items with all others.
+    """
+    shards = max(1, -(-(held.agg(F.sum(F.size("places"))).first()[0] or 0) // shard_rows))
+    starts = np.cumsum([0, *sizes])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places = pa.Table.from_batches(batches)["places"]
+        size, held_items = pc.list_value_length(places).to_numpy(), pc.list_flatten(places).to_numpy()
+        first, size = np.repeat(np.cumsum(size) - size, size), np.repeat(size, size)  # of the basket that each item is in
+        order = np.argsort(held_items, kind="stable")
+        edges = np.searchsorted(held_items[order], starts)
+        for i in range(len(sizes)):
+            own, shared = order[edges[i]:edges[i + 1]], np.zeros(sizes[i] * starts[-1])
+            part = np.cumsum(size[own]) // pairs_at_once
+            for few in np.split(own, np.flatnonzero(np.diff(part)) + 1):
+                n = size[few]
+                other = held_items[np.repeat(first[few] - np.cumsum(n) + n, n) + np.arange(n.sum())]
+                shared += np.bincount(np.repeat(held_items[few] - starts[i], n) * starts[-1] + other, minlength=len(shared))
+            shared = shared.reshape(sizes[i], starts[-1])
+            for j in range(i, len(sizes)):
+                yield from _split(i, j, shared[:, starts[j]:starts[j + 1]]).to_batches()
+
+    return held.select(F.pmod(F.xxhash64(held.columns[0]), F.lit(shards)).alias("shard"), "places").groupBy("shard").applyInArrow(count, BLOCKS)
 
 
 def _all_pairs(blocks: int) -> tuple[Column, Column]:
@@ -122,23 +131,26 @@ def _inverse(matrix: DataFrame, sizes: list[int]) -> DataFrame:
 
 
 def item_weights(baskets: DataFrame, user: str, item: str, penalty: float, block: int = 500,
-                 shard_rows: int = 200_000) -> tuple[DataFrame, DataFrame, list[int]]:
+                 shard_rows: int = 2_000_000) -> tuple[DataFrame, DataFrame, list[int]]:
     """Learn the weights: the inverse's blocks, the numbered items and the block sizes.
 
     ``baskets`` has each user's distinct items. The weight from item a to item b is
     ``-P[a, b] / P[b, b]``, where ``P`` is the inverse.
     """
     items, sizes = number_items(baskets, item, block)
-    counts = _shared_counts(baskets.join(items, item), user, sizes, shard_rows)
-
-    def dense(rows: pa.Table) -> pa.Table:
-        i, j = rows["i"][0].as_py(), rows["j"][0].as_py()
-        rows = rows.filter(pa.compute.is_valid(rows["n"]))
-        m = np.zeros((sizes[i], sizes[j]))
-        m[rows["a"].to_numpy(), rows["b"].to_numpy()] = rows["n"].to_numpy()
+    counts = _shared_counts(_places(baskets, items, user, item, sizes), sizes, shard_rows)
+
+    def dense(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        m = None
+        for rows in batches:
+            if m is None:
+                i, j = rows["i"][0].as_py(), rows["j"][0].as_py()
+                m = np.zeros((sizes[i], sizes[j]))
+            rows = rows.filter(pc.is_valid(rows["m"]))
+            np.add.at(m, rows["a"].to_numpy(), np.frombuffer(b"".join(rows["m"].to_pylist()), "<f8").reshape(rows.num_rows, sizes[j]))
         if i == j:
             m[np.diag_indices(sizes[i])] += penalty
-        return _split(i, j, m)
+        yield from _split(i, j, m).to_batches()
 
     i, j = _all_pairs(len(sizes))
     every = baskets.sparkSession.range(1).select(i).select("i", j)
@@ -159,11 +171,11 @@ def recommend_by_weights(baskets: DataFrame, user: str, item: str, weights: tupl
     strips = inverse.select(F.col("j").alias("to"), F.col("i").alias("row"), F.lit(False).alias("flipped"), "a", "m").unionByName(
         inverse.filter("i <> j").select(F.col("i").alias("to"), F.col("j").alias("row"), F.lit(True).alias("flipped"), "a", "m"))
     strips = strips.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-    held = (baskets.join(items, item).select(F.pmod(F.xxhash64(user), F.lit(shards)).cast("int").alias("shard"),
-                                             F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("to"), user, "block", "pos"))
+    held = _places(baskets, items, user, item, sizes).select(
+        F.pmod(F.xxhash64(user), F.lit(shards)).cast("int").alias("shard"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("to"), user, "places")
 
     def best(rows: pa.Table, strip: pa.Table) -> pa.Table:
-        out = [[], [], [], []]
+        pos, score = [np.empty((0, 0), "int32")], [np.empty((0, 0))]
         if rows.num_rows and strip.num_rows:
             to = strip["to"][0].as_py()
             p = np.zeros((starts[-1], sizes[to]))
@@ -172,23 +184,24 @@ def recommend_by_weights(baskets: DataFrame, user: str, item: str, weights: tupl
             own = np.arange(sizes[to])
             p /= -p[starts[to] + own, own]
             p[starts[to] + own, own] = 0
-            users, who = np.unique(rows[user].to_numpy(zero_copy_only=False), return_inverse=True)
-            order = np.argsort(who, kind="stable")
-            at = (starts[rows["block"].to_numpy()] + rows["pos"].to_numpy())[order]
-            first = np.searchsorted(who[order], np.arange(len(users) + 1))
-            u = 0
-            while u < len(users):  # as many users at a time as hold about 4,000 items together
+            at, first = pc.list_flatten(rows["places"]).to_numpy(), np.cumsum([0, *pc.list_value_length(rows["places"]).to_numpy()])
+            pos, score, u = [], [], 0
+            while u < rows.num_rows:  # as many users at a time as hold about 4,000 items together
                 end = max(u + 1, int(np.searchsorted(first, first[u] + 4000, "right")) - 1)
                 scores = np.add.reduceat(p[at[first[u]:first[end]]], first[u:end] - first[u])
                 top = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-                for column, values in zip(out, (users[u:end].repeat(top.shape[1]), np.full(top.size, to), top.ravel(),
-                                                np.take_along_axis(scores, top, 1).ravel())):
-                    column.append(values)
+                pos.append(top.astype("int32"))
+                score.append(np.take_along_axis(scores, top, 1))
                 u = end
-        kinds = [rows.schema.field(user).type, pa.int32(), pa.int32(), pa.float64()]
-        return pa.table([pa.array(np.concatenate(c) if c else [], t) for c, t in zip(out, kinds)], names=[user, "block", "pos", "score"])
+        else:
+            rows = rows.slice(0, 0)
+        pos, score = np.concatenate(pos), np.concatenate(score)
+        ends = np.arange(len(pos) + 1, dtype="int32") * pos.shape[1]
+        lists = [pa.ListArray.from_arrays(ends, x.ravel()) for x in (pos, score)]
+        return pa.table([rows[user], pa.array(np.full(len(pos), to if len(pos) else 0, "int32")), *lists], names=[user, "block", "pos", "score"])
 
     found = held.groupBy("shard", "to").cogroup(strips.groupBy("shard", "to")).applyInArrow(
-        best, f"{user} {baskets.schema[user].dataType.simpleString()}, block int, pos int, score double")
+        best, f"{user} {baskets.schema[user].dataType.simpleString()}, block int, pos array<int>, score array<double>")
+    found = found.select(user, "block", F.explode(F.arrays_zip("pos", "score")).alias("_f")).select(user, "block", "_f.pos", "_f.score")
     found = found.join(items, ["block", "pos"])
     return top_k(found, [user], [F.col("score").desc(), F.col(item)], k).select(user, "rank", item, "score")

@@ -30,3 +30,11 @@ def test_scores_equal_a_dense_solver(spark, block):
         own = scores[users.index(r["customer"])]
         assert r["score"] == pytest.approx(own[items.index(r["article"])], abs=1e-10)
         assert r["score"] == pytest.approx(np.sort(own)[-r["rank"]], abs=1e-10)
+
+
+def test_a_basket_reaches_python_as_one_row(spark):
+    # A row for each item would repeat a shopper's name in the memory of a task.
+    df = spark.createDataFrame([(f"u{u}", f"i{i}") for u in range(6) for i in range(u, u + 4)], "customer string, article string")
+    found = recommend_by_weights(df, "customer", "article", item_weights(df, "customer", "article", penalty=1.0), k=2)
+    assert "places" in found._jdf.queryExecution().analyzed().toString()
+    assert found.count() == 12
