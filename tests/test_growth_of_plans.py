@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from foldline.operators.forecasts import accumulate
 from foldline.operators.geometry import controlled_area
 from foldline.operators.vectors import cosine_neighbors
-from foldline.plans import browsing, browsing_rank, fashion, tutoring
+from foldline.plans import browsing, browsing_rank, credit_models, fashion, tutoring
 from foldline.sources import tables as T
 
 
@@ -73,6 +73,14 @@ def test_session_rankers_read_rows_prepared_once(spark, tables, monkeypatch):
     assert len(plans) == 3 and not any("Join" in p for p in plans)
 
 
+def test_forecasts_are_summed_up_without_python(spark):
+    # Made-up shares of four values; the third row can't reach the last two.
+    rows = spark.createDataFrame([([0.5, 0.25, 0.25, 0.0], 4), ([0.5, 0.5, 0.5, 0.0], 4), ([0.25, 0.25, 0.25, 0.25], 2)], "share array<double>, last int")
+    summed = rows.select(accumulate(F.col("share"), F.col("last")).alias("cdf"))
+    assert "Python" not in _plan(summed)
+    assert [r.cdf for r in summed.collect()] == [[0.5, 0.75, 1.0, 1.0], [0.5, 1.0, 1.0, 1.0], [0.25, 0.5, 1.0, 1.0]]
+
+
 def test_neighbours_are_exact_within_and_across_blocks(spark):
     # Made-up vectors with many equal ones.
     rng = np.random.default_rng(3)
@@ -89,9 +97,15 @@ def test_neighbours_are_exact_within_and_across_blocks(spark):
             assert r.cosine == pytest.approx(np.sort(others)[-r["rank"]])
 
 
-def test_forecasts_are_summed_up_without_python(spark):
-    # Made-up shares of four values; the third row can't reach the last two.
-    rows = spark.createDataFrame([([0.5, 0.25, 0.25, 0.0], 4), ([0.5, 0.5, 0.5, 0.0], 4), ([0.25, 0.25, 0.25, 0.25], 2)], "share array<double>, last int")
-    summed = rows.select(accumulate(F.col("share"), F.col("last")).alias("cdf"))
-    assert "Python" not in _plan(summed)
-    assert [r.cdf for r in summed.collect()] == [[0.5, 0.75, 1.0, 1.0], [0.5, 1.0, 1.0, 1.0], [0.25, 0.5, 1.0, 1.0]]
+def test_importances_of_shuffled_targets_read_rows_prepared_once(spark, tables, monkeypatch):
+    plans = []
+
+    class Watched(GBTClassifier):
+        def _fit(self, dataset):
+            plans.append(_plan(dataset))
+            return super()._fit(dataset)
+
+    monkeypatch.setattr(credit_models, "GBTClassifier", Watched)
+    rows = credit_models.null_importance_selection(spark, tables, runs=2).collect()
+    assert len(plans) == 3 and not any("Join" in p for p in plans)
+    assert {r["feature"] for r in rows} == set(credit_models.FEATURES)
